@@ -34,11 +34,9 @@ def lead_sentence(content: Column) -> Column:
 
 def lead_extinct(lead: Column) -> Column:
     """The lead sentence calls the taxon extinct or early and does not say extant."""
-    return (
-        lead.isNotNull()
-        & ((F.instr(lead, "extinct") > 0) | (F.instr(lead, "early") > 0))
-        & (F.instr(lead, "extant") == 0)
-    )
+    return F.element_at(F.transform(F.array(lead), lambda s: F.coalesce(
+        s.isNotNull() & ((F.instr(s, "extinct") > 0) | (F.instr(s, "early") > 0)) & (F.instr(s, "extant") == 0),
+        F.lit(False))), 1)
 
 
 def classification(content: Column) -> dict[str, Column]:

@@ -82,7 +82,10 @@ def location_candidates(sentences: Column) -> Column:
 def _add_location(locs: Column, name: Column, match: Column) -> Column:
     """Add "Q name" for every qualifier inside the match; with none, expand the bare
     name to its five qualified forms unless a listed value already contains it."""
-    low = ascii_lower(match)
+    return let(ascii_lower(match), lambda low: _add_qualified(locs, name, low))
+
+
+def _add_qualified(locs: Column, name: Column, low: Column) -> Column:
     quals = F.filter(F.array(*[F.lit(q) for q in vocab.QUALIFIERS]), lambda q: F.instr(low, q) > 0)
     expanded = F.array(*[F.concat(F.lit(q + " "), name) for q in vocab.EXPANSION_QUALIFIERS])
     added = (
@@ -95,6 +98,10 @@ def _add_location(locs: Column, name: Column, match: Column) -> Column:
 
 def lead_locations(lead: Column) -> Column:
     """Qualified locations of the lead paragraph, names in vocabulary order, stop at endemic."""
+    return let(lead, _lead_locations)
+
+
+def _lead_locations(lead: Column) -> Column:
     def tagged(name: str) -> Column:
         found = F.coalesce(F.regexp_extract_all(lead, F.lit(vocab.lead_location_pattern(name)), 0), empty_strings())
         return F.transform(found, lambda m: F.struct(F.lit(name).alias("name"), m.alias("text")))
@@ -123,16 +130,26 @@ def first_location_name(candidate: Column) -> Column:
 
 def gazetteer_regions(candidate: Column, gazetteer: Column) -> Column:
     """Sorted distinct regions of the gazetteer places contained in the candidate (ASCII case)."""
-    low = ascii_lower(candidate)
-    hits = F.filter(gazetteer, lambda g: F.instr(low, g["key"]) > 0)
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda g: g["region"])))
+    return let(ascii_lower(candidate), lambda low: F.array_sort(F.array_distinct(F.transform(
+        F.filter(gazetteer, lambda g: F.instr(low, g["key"]) > 0), lambda g: g["region"]))))
+
+
+def candidate_texts(content: Column, subject: Column) -> Column:
+    """Distinct candidate phrases of the kept location sentences, first-seen order.
+
+    A repeated phrase adds nothing to the location fold (its values are already
+    listed), so folding the distinct phrases gives the same list.
+    """
+    found = F.coalesce(F.regexp_extract_all(content, F.lit(vocab.LOCATION_SENTENCE), 0), empty_strings())
+    kept = F.filter(F.array_distinct(found), lambda s: is_about_subject(s, subject))
+    phrases = F.transform(kept, lambda s: F.regexp_extract_all(trim_negation(s), F.lit(vocab.LOCATION_CANDIDATE), 0))
+    return F.array_distinct(F.flatten(phrases))
 
 
 def content_locations(candidates: Column, gazetteer: Column) -> Column:
-    """Locations from the candidate phrases of the whole article, in candidate order;
-    unknown names go through the gazetteer (array<struct<key, region>>)."""
-    named = F.transform(candidates, lambda e: F.struct(e["candidate"].alias("text"),
-                                                       first_location_name(e["candidate"]).alias("name")))
+    """Locations from the candidate phrases (array<string>) of the whole article, in
+    order; unknown names go through the gazetteer (array<struct<key, region>>)."""
+    named = F.transform(candidates, lambda m: F.struct(m.alias("text"), first_location_name(m).alias("name")))
     resolved = F.transform(
         named,
         lambda e: F.struct(e["text"].alias("text"), e["name"].alias("name"),
@@ -148,7 +165,7 @@ def content_locations(candidates: Column, gazetteer: Column) -> Column:
 
 
 def content_locations_of(content: Column, subject: Column, gazetteer: Column) -> Column:
-    return content_locations(location_candidates(location_sentences(content, subject)), gazetteer)
+    return content_locations(candidate_texts(content, subject), gazetteer)
 
 
 # Habitats ------------------------------------------------------------------
