@@ -166,3 +166,235 @@ def fallback_habitats(spark: SparkSession, data_dir: str) -> DataFrame:
 def habitat_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _articles(spark, data_dir).select("page_id", ex.habitat_words(F.col("content")).alias("w"))
     return a.select("page_id", F.explode(ex.habitat_counts(F.col("w"))).alias("h")).select("page_id", "h.habitat", "h.n")
+
+
+# Reference SQL -------------------------------------------------------------------
+# The same reading steps written for DuckDB over the input tables (registered as views
+# under their names), used by the tests to check these jobs with a second engine.
+# DuckDB's regular expressions stop '.' only at a line feed, Java's also at a carriage
+# return and the Unicode line and paragraph ends, so the Java dot is spelled out as JAVA_DOT.
+
+JAVA_DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def _ascii_lower_sql(x: str) -> str:
+    return f"translate({x}, '{ASCII_UPPER}', '{ASCII_LOWER}')"
+
+
+def _clean_sql(x: str) -> str:
+    d = JAVA_DOT
+    rules = [r"(?s)<page>.*?<text.*?>", r"(?s)</text.*?</page>", f"&lt;ref{d}*?/ref&gt;", f"&lt;ref{d}*?/&gt;",
+             f"<ref>{d}*?</ref>", rf"\[\[File:{d}*?\n"]
+    for r in rules:
+        x = f"regexp_replace({x}, '{r}', '', 'g')"
+    return x
+
+
+CURRENT_REVISIONS_SQL = """
+select w.page_id, title, ns, redirect_title, revision_id, revision_ts, text, n.n_revisions
+from (select *, row_number() over (partition by page_id order by revision_ts desc, revision_id desc) as rn
+      from wiki_pages) w
+join (select page_id, count(distinct revision_id) as n_revisions from wiki_pages group by page_id) n
+  on w.page_id = n.page_id
+where rn = 1
+"""
+
+ARTICLES_SQL = f"""
+select page_id, title, {_clean_sql('text')} as content
+from ({CURRENT_REVISIONS_SQL}) c
+where ns = 0 and redirect_title is null and text is not null
+"""
+
+SUBJECT_SQL = r"""
+(case when regexp_replace(lower(title), '\s+$', '') = '' then null
+      else regexp_replace(string_split_regex(regexp_replace(lower(title), '\s+$', ''), '\s')[-1], '[()]', '', 'g') end)
+"""
+
+CLEANED_XML_SQL = f"select xml_id, {_clean_sql('xml')} as cleaned from page_xml"
+
+XML_BODY_SQL = r"""
+select xml_id, regexp_replace(regexp_replace(xml, '(?s)<page>.*?<text.*?>', '', 'g'), '(?s)</text.*?</page>', '', 'g')
+  as body
+from page_xml
+"""
+
+TEXT_WITHOUT_REFERENCES_SQL = f"""
+select page_id, t as text, cast(length(text) - length(t) as bigint) as removed from (
+  select page_id, text,
+         regexp_replace(regexp_replace(regexp_replace(text, '&lt;ref{JAVA_DOT}*?/ref&gt;', '', 'g'),
+                        '&lt;ref{JAVA_DOT}*?/&gt;', '', 'g'), '<ref>{JAVA_DOT}*?</ref>', '', 'g') as t
+  from ({CURRENT_REVISIONS_SQL}) c where text is not null)
+"""
+
+TEXT_WITHOUT_FILE_LINKS_SQL = rf"""
+select page_id, regexp_replace(text, '\[\[File:{JAVA_DOT}*?\n', '', 'g') as text,
+       cast(len(regexp_extract_all(text, '\[\[File:{JAVA_DOT}*?\n', 0)) as int) as links
+from ({CURRENT_REVISIONS_SQL}) c where text is not null
+"""
+
+GATED_ARTICLES_SQL = f"""
+select page_id, title from ({ARTICLES_SQL}) a
+where contains({_ascii_lower_sql('content')}, 'wikispecies') or contains({_ascii_lower_sql('content')}, 'animalia')
+"""
+
+_EVIDENCE_SQL = (
+    r"(?i)\b\[{0,2}(animalia|inhabits?\b|carnivor|herbivor|omnivor|live|behaviou?r|chordata|vertebrate|herd"
+    r"|mammal|fish|bird|male|female|swim|run\b|fly|hunt|move)|={1,3}[^\n]*?habitat"
+)
+
+_LEAD_HEAD_SQL = rf"\n[^''\n]*?''{{3,5}}[^'']+''{{3,5}}{JAVA_DOT}*?(is|are){JAVA_DOT}*?"
+
+_CLASSIFIED_SQL = f"""
+with a as ({ARTICLES_SQL}),
+f as (select page_id, content,
+             list_filter(list_transform(string_split_regex(content, '\\r\\n|\\r|\\n'),
+                                        lambda l: lower(regexp_extract(l, '{_EVIDENCE_SQL}', 0))),
+                         lambda w: w <> '') as firsts,
+             len(list_filter(string_split_regex(content, '\\r\\n|\\r|\\n'),
+                             lambda l: contains({_ascii_lower_sql('l')}, 'extinct')
+                                       or contains({_ascii_lower_sql('l')}, 'saur'))) as extinct_lines,
+             case when regexp_matches(content, '{_LEAD_HEAD_SQL}\\.')
+                  then regexp_extract(content, '{_LEAD_HEAD_SQL}\\.', 0) end as lead
+      from a),
+g as (select *, list_filter(firsts, lambda x, i: list_position(firsts, x) = i) as words,
+             contains({_ascii_lower_sql('content')}, 'wikispecies')
+               or contains({_ascii_lower_sql('content')}, 'animalia') as gate,
+             coalesce(lead is not null and (contains(lead, 'extinct') or contains(lead, 'early'))
+                      and not contains(lead, 'extant'), false) as lead_extinct
+      from f)
+select page_id, words, cast(len(words) as int) as n_words, cast(extinct_lines as int) as extinct_lines, lead,
+       lead_extinct, gate,
+       gate and extinct_lines < 15 and not lead_extinct and len(words) >= 2 as is_entity,
+       case when not gate then 'no_gate' when extinct_lines >= 15 then 'fossil'
+            when lead_extinct then 'extinct_lead' when len(words) < 2 then 'weak_evidence' end as reason
+from g
+"""
+
+EVIDENCE_WORDS_SQL = f"select page_id, words, n_words from ({_CLASSIFIED_SQL}) c"
+EXTINCT_LINES_SQL = f"select page_id, extinct_lines, extinct_lines >= 15 as fossil from ({_CLASSIFIED_SQL}) c"
+LEAD_SENTENCE_SQL = f"select page_id, lead, lead_extinct from ({_CLASSIFIED_SQL}) c"
+CLASSIFIED_PAGES_SQL = (f"select page_id, gate, extinct_lines, lead_extinct, n_words, is_entity, reason "
+                        f"from ({_CLASSIFIED_SQL}) c")
+
+TITLE_TOKENS_SQL = f"""
+select page_id, title,
+       case when regexp_replace(lower(title), '\\s+$', '') = '' then []::varchar[]
+            else string_split_regex(regexp_replace(lower(title), '\\s+$', ''), '\\s') end as tokens,
+       {SUBJECT_SQL} as subject
+from (select distinct page_id, title from wiki_pages) p
+"""
+
+
+def _first_match_sql(x: str, pattern: str) -> str:
+    return f"(case when regexp_matches({x}, '{pattern}') then regexp_extract({x}, '{pattern}', 0) end)"
+
+
+LEAD_PASSAGES_SQL = f"""
+select page_id,
+       {_first_match_sql('content', _LEAD_HEAD_SQL + r'(\n|except|\bnot\b)')} as lead_locations,
+       {_first_match_sql('content', _LEAD_HEAD_SQL + r'\n')} as lead_habitats,
+       {_first_match_sql('content', _LEAD_HEAD_SQL + r'\.')} as lead_sentence
+from ({ARTICLES_SQL}) a
+"""
+
+_HABITAT_SECTION_PATTERN = rf"(?i)\n={{1,3}}[^\n]*?habitat{JAVA_DOT}*?\n{{1,2}}{JAVA_DOT}*?(\n\n|\bnot\b|\bavoid|\bexcept)"
+
+HABITAT_SECTION_SQL = f"""
+select page_id, {_first_match_sql('content', _HABITAT_SECTION_PATTERN)} as section from ({ARTICLES_SQL}) a
+"""
+
+_LOCATION_SENTENCE_PATTERN = (
+    r"(\.\s)?\n?[A-Z][^.={};]*?(\bdistrib|present\s(in|on)|found\s(on|in|through|from)"
+    r"|occurs?\s(on|in|through|from|off)|\blocat|\bhabit|\blives?\s|native|widespread)"
+    r"[^.={};]*\b[A-Z][^.={};]*\.?\n?"
+)
+
+LOCATION_SENTENCES_SQL = f"""
+with a as (select page_id, content, {SUBJECT_SQL} as subject from ({ARTICLES_SQL}) x),
+s as (select page_id, subject, unnest(regexp_extract_all(content, '{_LOCATION_SENTENCE_PATTERN}', 0)) as sentence,
+             unnest(generate_series(1, len(regexp_extract_all(content, '{_LOCATION_SENTENCE_PATTERN}', 0))))
+               as seq
+      from a)
+select page_id, cast(seq as int) as seq, sentence,
+       regexp_replace(regexp_replace(sentence, 'not{JAVA_DOT}*', '', 'g'), 'except{JAVA_DOT}*', '', 'g') as trimmed
+from s
+where coalesce(contains({_ascii_lower_sql('sentence')}, subject), false)
+   or regexp_matches(sentence, '(?i)they|species|\\bit\\b')
+"""
+
+_CANDIDATE_PATTERN = r"([^.,\s]*?\s){0,3}\[{0,2}[A-Z][\p{L}''-]*\b(\s|]|,|\.)([A-Z][\p{L}''-]*\s?)*"
+
+LOCATION_CANDIDATES_SQL = f"""
+with s as ({LOCATION_SENTENCES_SQL}),
+c as (select page_id, seq, unnest(regexp_extract_all(trimmed, '{_CANDIDATE_PATTERN}', 0)) as candidate,
+             unnest(generate_series(1, len(regexp_extract_all(trimmed, '{_CANDIDATE_PATTERN}', 0)))) as pos
+      from s)
+select page_id, seq, cast(pos as int) as pos, candidate from c
+"""
+
+GAZETTEER_MATCHES_SQL = f"""
+select a.page_id, g.country, g.region
+from ({ARTICLES_SQL}) a join gazetteer g
+  on contains({_ascii_lower_sql('a.content')}, {_ascii_lower_sql('g.country')})
+"""
+
+BOUNDED_GAZETTEER_MATCHES_SQL = f"""
+select a.page_id, g.country, g.region
+from ({ARTICLES_SQL}) a join gazetteer g
+  on contains({_ascii_lower_sql('a.content')}, {_ascii_lower_sql('g.country')})
+ and regexp_matches({_ascii_lower_sql('a.content')},
+                    '(^|[^\\p{{L}}\\p{{Nd}}])\\Q' || {_ascii_lower_sql('g.country')} || '\\E($|[^\\p{{L}}\\p{{Nd}}])')
+"""
+
+_ALSO_DIURNAL_PATTERN = (
+    rf"(?i)(diurnal{JAVA_DOT}*?nocturnal)|(nocturnal{JAVA_DOT}*?(although|though|however|but|whereas|except)"
+    rf"{JAVA_DOT}*?(diurnal|day|crepuscular|morning|evening|noon|dawn|dusk))"
+)
+
+ACTIVITY_TIME_SQL = f"""
+with a as (select page_id, content, {SUBJECT_SQL} as subject from ({ARTICLES_SQL}) x),
+p as (select page_id, content,
+             '(?i) ((they|it|species' || coalesce('|\\Q' || subject || '\\E', '')
+               || ')[^.]*?nocturnal[^A-Za-z])({JAVA_DOT}*?\\.){{1,2}}' as pat
+      from a),
+m as (select page_id, case when regexp_matches(content, pat) then regexp_extract(content, pat, 0) end as m from p)
+select page_id,
+       case when m is null then ['diurnal']
+            when regexp_matches(m, '{_ALSO_DIURNAL_PATTERN}') then ['nocturnal', 'diurnal']
+            else ['nocturnal'] end as activity_time
+from m
+"""
+
+_HABITAT_PATTERN = (
+    r"(?i)\b\[{0,2}(savannah?|woodland|shrubland|grassland|bushland|desert|tundra|seas?(\s|])|river|lake"
+    r"|marsh|forest|rainforest|mountain|ground)"
+)
+
+
+def _habitat_words_sql(x: str) -> str:
+    return (f"list_transform(coalesce(regexp_extract_all({x}, '{_HABITAT_PATTERN}', 0), []::varchar[]), "
+            f"lambda m: replace(regexp_replace(regexp_replace(lower(m), '[\\[\\]]', '', 'g'), 's?\\s', '', 'g'), "
+            f"'savannah', 'savanna'))")
+
+
+LEAD_HABITATS_SQL = f"""
+with p as ({LEAD_PASSAGES_SQL}), s as ({HABITAT_SECTION_SQL}),
+w as (select p.page_id,
+             list_concat({_habitat_words_sql('p.lead_habitats')}, {_habitat_words_sql('s.section')}) as w
+      from p join s on p.page_id = s.page_id)
+select page_id, list_filter(w, lambda x, i: list_position(w, x) = i) as habitats from w
+"""
+
+HABITAT_WORD_COUNTS_SQL = f"""
+select page_id, h as habitat, cast(count(*) as int) as n
+from (select page_id, unnest({_habitat_words_sql('content')}) as h from ({ARTICLES_SQL}) a)
+group by page_id, h
+"""
+
+FALLBACK_HABITATS_SQL = f"""
+select a.page_id, coalesce(list_sort(list(c.habitat) filter (where c.n >= 3)), []::varchar[]) as habitats
+from ({ARTICLES_SQL}) a left join ({HABITAT_WORD_COUNTS_SQL}) c on a.page_id = c.page_id
+group by a.page_id
+"""
