@@ -90,3 +90,100 @@ def upsert_entity_table(spark: SparkSession, target: str, revisions: DataFrame,
     counts = {r["action"]: r["n"] for r in actions.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     report(spark, target, "upsert_entity_table", {k: counts.get(k, 0) for k in ("inserted", "updated", "deleted", "kept")})
     return result
+
+
+# Reference SQL -------------------------------------------------------------------
+# DuckDB forms of the jobs over the stored entity list, used by the tests as a second
+# engine's answer.
+
+def _cap_sql(x: str) -> str:
+    return f"(upper(substring({x}, 1, 1)) || substring({x}, 2))"
+
+
+def _no_repeat_sql(x: str) -> str:
+    return f"coalesce(len(list_distinct({x})) = len({x}), true)"
+
+
+ENTITY_PROBLEMS_SQL = f"""
+select page_id, len(problems) = 0 as valid, problems from (
+  select page_id, list_filter([
+      case when locations is null or habitats is null or activity_time is null then 'null_list' end,
+      case when len(coalesce(locations, [])) = 0 and len(coalesce(habitats, [])) = 0
+           then 'no_location_or_habitat' end,
+      case when not coalesce(activity_time = ['diurnal'] or activity_time = ['nocturnal']
+                             or activity_time = ['nocturnal', 'diurnal'], false) then 'bad_activity_time' end,
+      case when not ({_no_repeat_sql('locations')} and {_no_repeat_sql('habitats')}
+                     and {_no_repeat_sql('activity_time')}) then 'duplicate_value' end,
+      case when coalesce(title <> regexp_replace(lower(title), '^\\s+|\\s+$', '', 'g'), true)
+           then 'untrimmed_title' end
+    ], lambda x: x is not null) as problems
+  from species_list)
+"""
+
+ENTITY_SUMMARY_SQL = """
+select count(*) as entities,
+       count(*) filter (where len(coalesce(locations, [])) > 0) as with_locations,
+       count(*) filter (where len(coalesce(habitats, [])) > 0) as with_habitats,
+       count(*) filter (where len(list_distinct(activity_time)) = 1 and list_contains(activity_time, 'nocturnal'))
+         as nocturnal_only,
+       count(*) filter (where len(list_distinct(activity_time)) = 1 and list_contains(activity_time, 'diurnal'))
+         as diurnal_only,
+       count(*) filter (where list_contains(activity_time, 'nocturnal') and list_contains(activity_time, 'diurnal'))
+         as "both",
+       (select count(distinct v) from (select unnest(locations) as v from species_list)) as distinct_locations,
+       (select count(distinct v) from (select unnest(habitats) as v from species_list)) as distinct_habitats
+from species_list
+"""
+
+
+def entity_card_sql(prefix: str = "") -> str:
+    """DuckDB text of an entity card over columns title, locations, habitats, activity_time."""
+    p = prefix
+
+    def listed(label: str, values: str) -> str:
+        return (f"'{label}' || case when len({values}) > 0 then ' ' || array_to_string({values}, ', ') else '' end")
+
+    locs = f"list_transform(coalesce({p}locations, []), lambda l: {_cap_sql('l')})"
+    return (f"concat_ws(chr(10), {_cap_sql(p + 'title')}, {listed('Locations:', locs)}, "
+            f"{listed('Habitats:', f'coalesce({p}habitats, [])')}, "
+            f"{listed('Activity time:', f'coalesce({p}activity_time, [])')})")
+
+
+ENTITY_CARDS_SQL = f"select page_id, {entity_card_sql()} as card from species_list"
+
+
+def _current_sql() -> str:
+    from biotope.plans.articles import CURRENT_REVISIONS_SQL
+    return CURRENT_REVISIONS_SQL
+
+
+STALE_ENTITIES_SQL = f"""
+select s.page_id, s.extracted_at, c.revision_ts,
+       (select count(distinct w.revision_id) from wiki_pages w
+         where w.page_id = s.page_id and w.revision_ts > s.extracted_at) as edits
+from species_list s join ({_current_sql()}) c on s.page_id = c.page_id
+where c.revision_ts > s.extracted_at
+"""
+
+ORPHAN_ENTITIES_SQL = f"""
+select s.page_id, s.title,
+       case when c.page_id is null then 'missing' when c.ns <> 0 then 'not_article'
+            when c.redirect_title is not null then 'redirect' when c.text is null then 'no_text' end as reason
+from species_list s left join ({_current_sql()}) c on s.page_id = c.page_id
+where c.page_id is null or c.ns <> 0 or c.redirect_title is not null or c.text is null
+"""
+
+VALUE_FREQUENCY_SQL = """
+select 'location' as kind, v as value, count(*) as entities
+from (select page_id, unnest(list_distinct(locations)) as v from species_list) group by v
+union all
+select 'habitat' as kind, v as value, count(*) as entities
+from (select page_id, unnest(list_distinct(habitats)) as v from species_list) group by v
+"""
+
+LOCATION_HABITAT_COUNTS_SQL = """
+select l as location, h as habitat, count(*) as entities from (
+  select page_id, l, unnest(list_distinct(habitats)) as h
+  from (select page_id, habitats, unnest(list_distinct(locations)) as l from species_list))
+group by l, h
+"""

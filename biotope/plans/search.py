@@ -118,3 +118,107 @@ def approx_distinct_query_words(spark: SparkSession, data_dir: str, rsd: float =
     day = F.to_date(F.to_utc_timestamp(F.col("asked_at"), tz))
     words = req.select(day.alias("day"), F.explode_outer(F.filter("tokens", lambda t: t != "")).alias("token"))
     return words.rollup("day").agg(F.approx_count_distinct("token", rsd).cast("double").alias("words"))
+
+
+# Reference SQL -------------------------------------------------------------------
+# DuckDB forms of the search jobs, used by the tests as a second engine's answer.
+
+def _title_tokens_sql(x: str) -> str:
+    t = f"regexp_replace(lower({x}), '\\s+$', '')"
+    return f"(case when {t} = '' then []::varchar[] else string_split_regex({t}, '\\s') end)"
+
+
+def _query_tokens_sql(x: str) -> str:
+    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"(case when {x} is null or {t} = '' then []::varchar[] else string_split_regex(lower({t}), '\\s') end)"
+
+
+TITLE_INDEX_SQL = f"""
+select token, page_id as doc_id, cast(count(*) as int) as tf
+from (select page_id, unnest({_title_tokens_sql('title')}) as token from species_list)
+group by token, page_id
+"""
+
+DOC_FREQUENCY_SQL = f"""
+select token, count(*) as docs, cast(sum(tf) as bigint) as occurrences from ({TITLE_INDEX_SQL}) i group by token
+"""
+
+POSTING_LISTS_SQL = f"""
+select token, list(doc_id order by doc_id) as postings
+from (select token, doc_id, unnest(range(tf)) as k from ({TITLE_INDEX_SQL}) i)
+group by token
+"""
+
+
+def _matches_sql(queries: str) -> str:
+    """Hits (query_id, doc_id, rank, total, multiplicity) of a relation (query_id, toks)."""
+    return f"""
+    with idx as ({TITLE_INDEX_SQL}),
+    qt as (select distinct query_id, token from (select query_id, unnest(toks) as token from ({queries}) q0)),
+    nq as (select query_id, count(*) as n from qt group by query_id),
+    m as (select qt.query_id, i.doc_id, count(*) as k, min(i.tf) as mult
+          from qt join idx i on qt.token = i.token group by qt.query_id, i.doc_id)
+    select m.query_id, m.doc_id,
+           cast(row_number() over (partition by m.query_id order by m.doc_id) as int) as rank,
+           count(*) over (partition by m.query_id) as total, cast(m.mult as int) as multiplicity
+    from m join nq on m.query_id = nq.query_id where m.k = nq.n
+    """
+
+
+_REQUEST_TOKENS_SQL = f"select query_id, {_query_tokens_sql('query')} as toks from title_searches"
+
+TITLE_SEARCH_SQL = _matches_sql(_REQUEST_TOKENS_SQL)
+
+REQUEST_STATUS_SQL = f"""
+with r as ({_REQUEST_TOKENS_SQL}),
+h as (select query_id, max(total) as total from ({TITLE_SEARCH_SQL}) x group by query_id),
+known as (select distinct token from ({TITLE_INDEX_SQL}) i),
+p as (select query_id, token, min(pos) as pos
+      from (select query_id, unnest(toks) as token, unnest(generate_series(1, len(toks))) as pos from r) u
+      group by query_id, token),
+u as (select p.query_id, list(p.token order by p.pos) as unknown
+      from p left join known k on p.token = k.token where k.token is null group by p.query_id)
+select r.query_id, cast(len(r.toks) as int) as n_tokens, coalesce(u.unknown, []::varchar[]) as unknown_tokens,
+       coalesce(h.total, 0) as total,
+       case when len(r.toks) = 0 then 'empty' when u.unknown is not null then 'unknown_token'
+            when h.total is null then 'no_match' else 'found' end as status
+from r left join u on r.query_id = u.query_id left join h on r.query_id = h.query_id
+"""
+
+
+def _result_page_sql() -> str:
+    from biotope.plans.entity_table import entity_card_sql
+    return f"""
+    select h.query_id, h.rank, h.doc_id, cast(h.rank as varchar) || '. ' || {entity_card_sql('e.')} as card,
+           cast(least(5, h.total) as varchar) || '/' || cast(h.total as varchar) || ' results fetched' as fetched
+    from ({TITLE_SEARCH_SQL}) h join species_list e on e.page_id = h.doc_id
+    where h.rank <= 5
+    """
+
+
+RESULT_PAGE_SQL = _result_page_sql()
+
+PICKS_SQL = f"""
+select r.query_id, r.pick, h.doc_id, e.title
+from title_searches r join ({TITLE_SEARCH_SQL}) h on r.query_id = h.query_id and r.pick = h.rank
+join species_list e on e.page_id = h.doc_id
+"""
+
+TITLE_SELF_SEARCH_SQL = f"""
+with t as (select distinct title from species_list),
+h as ({_matches_sql(f"select title as query_id, {_query_tokens_sql('title')} as toks from t")})
+select t.title, count(h.doc_id) as hits, cast(max(h.multiplicity) as int) as max_multiplicity
+from t left join h on t.title = h.query_id group by t.title
+"""
+
+SESSION_REPORT_SQL = f"""
+select r.session_id, count(*) as requests,
+       count(*) filter (where s.status = 'found') as found,
+       count(*) filter (where s.status = 'unknown_token') as unknown_token,
+       count(*) filter (where s.status = 'no_match') as no_match,
+       count(*) filter (where s.status = 'empty') as empty,
+       count(p.query_id) as picked, min(r.asked_at) as first_at, max(r.asked_at) as last_at
+from title_searches r join ({REQUEST_STATUS_SQL}) s on r.query_id = s.query_id
+left join ({PICKS_SQL}) p on r.query_id = p.query_id
+group by r.session_id
+"""
