@@ -398,3 +398,73 @@ select a.page_id, coalesce(list_sort(list(c.habitat) filter (where c.n >= 3)), [
 from ({ARTICLES_SQL}) a left join ({HABITAT_WORD_COUNTS_SQL}) c on a.page_id = c.page_id
 group by a.page_id
 """
+
+_QUALIFIERS_SQL = "['west', 'east', 'north', 'south', 'central', 'sub-saharan']"
+
+
+def _add_location_sql(locs: str, name: str, match: str) -> str:
+    """DuckDB form of one step of the location fold: the qualified names a match adds."""
+    quals = f"list_filter({_QUALIFIERS_SQL}, lambda q: contains({_ascii_lower_sql(match)}, q))"
+    expanded = "[" + ", ".join(f"'{q} ' || {name}" for q in vocab.EXPANSION_QUALIFIERS) + "]"
+    added = (f"(case when len({quals}) > 0 then list_transform({quals}, lambda q: q || ' ' || {name}) "
+             f"when len(list_filter({locs}, lambda v: contains(v, {name}))) > 0 then []::varchar[] "
+             f"else {expanded} end)")
+    return f"list_concat({locs}, list_filter({added}, lambda y: not list_contains({locs}, y)))"
+
+
+def _name_pattern_sql(name: str, lead: bool) -> str:
+    head = r"([^.,\s]*?\s){0,3}" if lead else ""
+    return rf"(?i){head}(\[{{1,2}}|\b){name}s?n?a?(]{{1,2}}|\b)"
+
+
+_LEAD_MATCHES_SQL = "list_concat(" + ", ".join(
+    f"list_transform(coalesce(regexp_extract_all(lead_locations, '{_name_pattern_sql(n, True)}', 0), "
+    f"[]::varchar[]), lambda t: {{'n': '{n}', 't': t}})"
+    for n in vocab.LOCATIONS) + ")"
+
+LEAD_LOCATIONS_SQL = f"""
+select page_id,
+       list_reduce({_LEAD_MATCHES_SQL},
+                   lambda acc, e: case when acc.done then acc
+                                  else {{'locs': {_add_location_sql('acc.locs', 'e.n', 'e.t')},
+                                         'done': contains({_ascii_lower_sql('e.t')}, 'endemic')}} end,
+                   {{'locs': []::varchar[], 'done': false}}).locs as locations
+from ({LEAD_PASSAGES_SQL}) p
+"""
+
+_FIRST_NAME_SQL = "(case " + " ".join(
+    f"when regexp_matches(m, '{_name_pattern_sql(n, False)}') then '{n}'" for n in vocab.LOCATIONS) + " end)"
+
+CONTENT_LOCATIONS_SQL = f"""
+with cand_lists as (select page_id, list(candidate order by seq, pos) as cands
+                    from ({LOCATION_CANDIDATES_SQL}) x group by page_id),
+gaz_list as (select list({{'key': {_ascii_lower_sql('country')}, 'region': region}}) as gz from gazetteer),
+named as (select c.page_id, g.gz, list_transform(c.cands, lambda m: {{'t': m, 'n': {_FIRST_NAME_SQL}}}) as named
+          from cand_lists c cross join gaz_list g),
+folded as (select page_id,
+                  list_reduce(named,
+                    lambda acc, e: case when e.n is not null then {_add_location_sql('acc', 'e.n', 'e.t')}
+                                   else list_concat(acc, list_filter(
+                                          list_sort(list_distinct(list_transform(
+                                            list_filter(gz, lambda g: contains({_ascii_lower_sql('e.t')}, g.key)),
+                                            lambda g: g.region))),
+                                          lambda r: not list_contains(acc, r))) end,
+                    []::varchar[]) as locations
+           from named)
+select a.page_id, coalesce(f.locations, []::varchar[]) as locations
+from ({ARTICLES_SQL}) a left join folded f on a.page_id = f.page_id
+"""
+
+ENTITY_ROWS_SQL = f"""
+with c as ({_CLASSIFIED_SQL}), a as ({ARTICLES_SQL}),
+ll as ({LEAD_LOCATIONS_SQL}), cl as ({CONTENT_LOCATIONS_SQL}), lh as ({LEAD_HABITATS_SQL}),
+fh as ({FALLBACK_HABITATS_SQL}), act as ({ACTIVITY_TIME_SQL}),
+e as (select a.page_id, lower(a.title) as title,
+             case when len(ll.locations) > 0 then ll.locations else cl.locations end as locations,
+             case when len(lh.habitats) > 0 then lh.habitats else fh.habitats end as habitats,
+             act.activity_time
+      from a join c on a.page_id = c.page_id and c.is_entity
+      join ll on a.page_id = ll.page_id join cl on a.page_id = cl.page_id join lh on a.page_id = lh.page_id
+      join fh on a.page_id = fh.page_id join act on a.page_id = act.page_id)
+select page_id, title, locations, habitats, activity_time from e where len(locations) > 0 or len(habitats) > 0
+"""

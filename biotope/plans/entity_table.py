@@ -187,3 +187,30 @@ select l as location, h as habitat, count(*) as entities from (
   from (select page_id, habitats, unnest(list_distinct(locations)) as l from species_list))
 group by l, h
 """
+
+
+def _changes_sql() -> str:
+    from biotope.plans.articles import ENTITY_ROWS_SQL
+
+    def as_set(x: str) -> str:
+        return f"list_sort(list_distinct(coalesce({x}, []::varchar[])))"
+
+    fields = ", ".join(
+        [f"case when n.title is distinct from o.title then 'title' end"]
+        + [f"case when {as_set('n.' + c)} <> {as_set('o.' + c)} then '{c}' end"
+           for c in ("locations", "habitats", "activity_time")])
+    return f"""
+    with n as ({ENTITY_ROWS_SQL}),
+    j as (select coalesce(n.page_id, o.page_id) as page_id, n.page_id is not null as in_new,
+                 o.page_id is not null as in_old,
+                 list_filter([{fields}], lambda x: x is not null) as f
+          from n full join species_list o on n.page_id = o.page_id)
+    select page_id,
+           case when not in_old then 'added' when not in_new then 'removed' when len(f) > 0 then 'changed'
+                else 'unchanged' end as change,
+           case when in_new and in_old then f else []::varchar[] end as changed_fields
+    from j
+    """
+
+
+ENTITY_CHANGES_SQL = _changes_sql()
