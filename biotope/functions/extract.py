@@ -102,9 +102,16 @@ def lead_locations(lead: Column) -> Column:
 
 
 def _lead_locations(lead: Column) -> Column:
+    return let(ascii_lower(lead), lambda low: _lead_locations_folded(lead, low))
+
+
+def _lead_locations_folded(lead: Column, low: Column) -> Column:
     def tagged(name: str) -> Column:
-        found = F.coalesce(F.regexp_extract_all(lead, F.lit(vocab.lead_location_pattern(name)), 0), empty_strings())
-        return F.transform(found, lambda m: F.struct(F.lit(name).alias("name"), m.alias("text")))
+        # Every match holds the name in ASCII case, so a plain substring test on the
+        # lower-cased lead skips the costly pattern for the names that cannot match.
+        found = F.when(F.instr(low, name) > 0, F.regexp_extract_all(lead, F.lit(vocab.lead_location_pattern(name)), 0))
+        return F.transform(F.coalesce(found, empty_strings()),
+                           lambda m: F.struct(F.lit(name).alias("name"), m.alias("text")))
 
     per_name = [tagged(n) for n in vocab.LOCATIONS]
     matches = F.flatten(F.array(*per_name))
@@ -123,9 +130,11 @@ def _lead_locations(lead: Column) -> Column:
 
 
 def first_location_name(candidate: Column) -> Column:
-    """The first vocabulary name found in a candidate phrase, else null."""
-    return F.coalesce(*[F.when(candidate.rlike(vocab.candidate_location_pattern(n)), F.lit(n))
-                        for n in vocab.LOCATIONS])
+    """The first vocabulary name found in a candidate phrase, else null; a pattern is
+    tried only when the lower-cased phrase holds the name."""
+    return let(ascii_lower(candidate), lambda low: F.coalesce(*[
+        F.when((F.instr(low, n) > 0) & candidate.rlike(vocab.candidate_location_pattern(n)), F.lit(n))
+        for n in vocab.LOCATIONS]))
 
 
 def gazetteer_regions(candidate: Column, gazetteer: Column) -> Column:

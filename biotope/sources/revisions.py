@@ -14,17 +14,18 @@ def current_revisions(revisions: DataFrame, with_delivered: bool = False) -> Dat
     """One row per page: the revision with the latest revision_ts, ties to the larger
     revision_id, whatever the arrival order; exact repeated rows count once.
 
-    A hash aggregation with map-side partial results, so a page holding a large share
-    of all rows is reduced on each map task before the shuffle.
+    Two aggregations by page_id, joined on their common partitioning:
+    the current row is a ``max_by`` whose partial results are combined on each map
+    task, so only one text per page and map task is shuffled, however many revisions
+    a hot page holds; the revision count runs over the narrow (page_id, revision_id)
+    keys only, so no article text takes part in that count.
     """
     order = F.struct("revision_ts", "revision_id")
-    agg = [
-        F.max_by(F.struct(*REVISION_FIELDS), order).alias("cur"),
-        F.count_distinct("revision_id").alias("n_revisions"),
-    ]
-    if with_delivered:
-        agg.append(F.count(F.lit(1)).alias("n_delivered"))
-    out = revisions.groupBy("page_id").agg(*agg)
+    latest = revisions.groupBy("page_id").agg(F.max_by(F.struct(*REVISION_FIELDS), order).alias("cur"))
+    per_rev = revisions.groupBy("page_id", "revision_id").agg(F.count(F.lit(1)).alias("d"))
+    counts = per_rev.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_revisions"),
+                                             F.sum("d").alias("n_delivered"))
+    out = latest.join(counts, "page_id")
     cols = ["page_id"] + [F.col("cur")[c].alias(c) for c in REVISION_FIELDS] + ["n_revisions"]
     if with_delivered:
         cols.append("n_delivered")
