@@ -19,13 +19,22 @@ def request_tokens(requests: DataFrame, query_col: str = "query") -> DataFrame:
 def match_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
     """Matches of distinct token sets ``key`` (sorted distinct tokens): (key, doc_id, multiplicity).
 
-    Each token of a key is joined to its postings; an entity matches when it holds
-    all tokens of the key. Distinct keys are searched once, however many requests
-    share them.
+    Each key starts from its rarest token, so only that token's postings become
+    candidates; the other tokens are then checked by lookups on the index's unique
+    (token, doc_id) key. Work grows with the candidates, not with the postings of
+    every query token, so a frequent word shared by many requests does not multiply
+    its whole posting list by the number of requests. A key with a token missing
+    from the index has no candidates. Distinct keys are searched once, however many
+    requests share them.
     """
     kt = keys.select("key", F.explode("key").alias("token"))
-    hits = kt.join(index, "token").groupBy("key", "doc_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("tf").alias("multiplicity"))
+    freq = index.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    known = kt.join(freq, "token").groupBy("key").agg(
+        F.count(F.lit(1)).alias("known"), F.min(F.struct("df", "token")).alias("rarest"))
+    start = known.filter(F.col("known") == F.size("key")).select("key", F.col("rarest.token").alias("token"))
+    cand = start.join(index, "token").select("key", "doc_id")
+    checks = cand.join(kt, "key").join(index, ["token", "doc_id"])
+    hits = checks.groupBy("key", "doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("tf").alias("multiplicity"))
     return hits.filter(F.col("n") == F.size("key")).select("key", "doc_id", "multiplicity")
 
 

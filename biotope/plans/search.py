@@ -79,11 +79,10 @@ def search_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_self_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct title as a request: the batch-search load of the service."""
     ents = _entities(spark, data_dir)
-    titles = ents.select("title").distinct()
-    keyed = titles.select("title", F.xxhash64("title").alias("query_id"))
-    hits = search(build_title_index(ents), keyed.select("query_id", query_tokens(F.col("title")).alias("tokens")))
+    titles = ents.select(F.col("title").alias("query_id")).distinct()
+    hits = search(build_title_index(ents), titles.select("query_id", query_tokens(F.col("query_id")).alias("tokens")))
     agg = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("hits"), F.max("multiplicity").alias("max_multiplicity"))
-    out = keyed.join(agg, "query_id", "left")
+    out = titles.join(agg, "query_id", "left").withColumnRenamed("query_id", "title")
     return out.select("title", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                       F.col("max_multiplicity").cast("int").alias("max_multiplicity"))
 
