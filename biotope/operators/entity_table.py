@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biotope.functions.text import or_empty, strip_ws
 from biotope.operators.extraction import ENTITY_COLUMNS, extract_entities
-from biotope.sources.revisions import articles
+from biotope.sources.revisions import articles, current_revisions
 
 ACTIVITY_VALUES = (["diurnal"], ["nocturnal"], ["nocturnal", "diurnal"])
 
@@ -94,19 +94,22 @@ def changes(new: DataFrame, old: DataFrame) -> DataFrame:
     return j.select("page_id", change.alias("change"), fields.alias("changed_fields"))
 
 
-def upsert(stored: DataFrame, current: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert(stored: DataFrame, revisions: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a fresh extraction into the stored entity list.
 
     Pages whose current revision is newer than the stored row (or that have no stored
     row) are re-extracted; their fresh row replaces the stored one with extracted_at =
     revision_ts, or they are deleted when they are no longer entities. Other stored rows
-    stay as they are. Returns (merged table, per-page action rows).
+    stay as they are. The pages to touch are found from revision times alone; only
+    their revisions, with text, go on to the current-revision step and extraction.
+    Returns (merged table, per-page action rows).
     """
     s = stored.select("page_id", "extracted_at")
-    cur = current.select("page_id", "title", "ns", "redirect_title", "text", "revision_ts")
-    touched = cur.join(s, "page_id", "left").filter(
+    times = current_revisions(revisions, fields=["revision_ts"]).select("page_id", "revision_ts")
+    touched = times.join(s, "page_id", "left").filter(
         F.col("extracted_at").isNull() | (F.col("revision_ts") > F.col("extracted_at")))
-    fresh = extract_entities(articles(touched), gazetteer).join(touched.select("page_id", "revision_ts"), "page_id")
+    cur = current_revisions(revisions.join(touched.select("page_id"), "page_id", "left_semi"))
+    fresh = extract_entities(articles(cur), gazetteer).join(cur.select("page_id", "revision_ts"), "page_id")
     fresh = fresh.select(*ENTITY_COLUMNS, F.col("revision_ts").alias("extracted_at"))
     kept = stored.join(touched.select("page_id"), "page_id", "left_anti")
     merged = kept.select(*ENTITY_COLUMNS, "extracted_at").unionByName(fresh)

@@ -60,7 +60,7 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     (page_id, revision_id, revision_ts) before they meet the stored rows."""
     wp = read_table(spark, data_dir, "wiki_pages")
     s = _entities(spark, data_dir).select("page_id", "extracted_at")
-    cur = current_revisions(wp).select("page_id", "revision_ts")
+    cur = current_revisions(wp, fields=["revision_ts"]).select("page_id", "revision_ts")
     stale = s.join(cur, "page_id").filter(F.col("revision_ts") > F.col("extracted_at"))
     revs = wp.select("page_id", "revision_id", F.col("revision_ts").alias("ts")).distinct()
     edits = revs.join(stale.select("page_id", "extracted_at"), "page_id").filter(F.col("ts") > F.col("extracted_at"))
@@ -70,8 +70,9 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_revisions(read_table(spark, data_dir, "wiki_pages")).select(
-        "page_id", "ns", "redirect_title", F.col("text").isNull().alias("no_text"), F.lit(True).alias("seen"))
+    wp = read_table(spark, data_dir, "wiki_pages").withColumn("no_text", F.col("text").isNull())
+    cur = current_revisions(wp, fields=["ns", "redirect_title", "no_text"]).select(
+        "page_id", "ns", "redirect_title", "no_text", F.lit(True).alias("seen"))
     j = _entities(spark, data_dir).select("page_id", "title").join(cur, "page_id", "left")
     reason = (F.when(F.col("seen").isNull(), "missing").when(F.col("ns") != 0, "not_article")
               .when(F.col("redirect_title").isNotNull(), "redirect").when(F.col("no_text"), "no_text"))
@@ -84,7 +85,7 @@ def upsert_entity_table(spark: SparkSession, target: str, revisions: DataFrame,
     Counts of inserted, updated, deleted and kept rows are reported."""
     check_gazetteer_size(gazetteer)
     stored = read_versioned(spark, target)
-    merged, actions = et.upsert(stored, current_revisions(revisions), gazetteer)
+    merged, actions = et.upsert(stored, revisions, gazetteer)
     path = write_versioned(merged, target)
     result = spark.read.parquet(path)
     counts = {r["action"]: r["n"] for r in actions.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
