@@ -3,10 +3,11 @@ batch of requests at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
+from biotope.operators.ranking import rank_within
 
 HIT_COLUMNS = ["query_id", "doc_id", "rank", "total", "multiplicity"]
 
@@ -39,9 +40,9 @@ def match_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def rank_matches(matches: DataFrame, group: str) -> DataFrame:
-    w = Window.partitionBy(group)
-    return matches.withColumn("rank", F.row_number().over(w.orderBy("doc_id")).cast("int")).withColumn(
-        "total", F.count(F.lit(1)).over(w))
+    """Rank (by doc_id) and total of each match within its request group; a group with
+    very many matches is ranked by several tasks."""
+    return rank_within(matches, group, ["doc_id"], name="rank", total="total")
 
 
 def search(index: DataFrame, requests: DataFrame) -> DataFrame:
