@@ -108,6 +108,18 @@ def search_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request words that no entity title contains, with the number of requests and of
+    sessions that used them, to guide title normalisation. A word counts once per
+    request; the known words are the distinct tokens of the title index."""
+    known = build_title_index(_entities(spark, data_dir)).select(F.col("token").alias("word")).distinct()
+    req = _requests(spark, data_dir)
+    words = req.select("session_id", F.explode(F.array_distinct("tokens")).alias("word"))
+    unknown = words.join(known, "word", "left_anti")
+    return unknown.groupBy("word").agg(F.count(F.lit(1)).alias("requests"),
+                                       F.count_distinct("session_id").alias("sessions"))
+
+
 def approx_distinct_query_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct request words per UTC day and overall
     (rollup row with day null). rsd 0.01 keeps each estimate within 5% with
@@ -221,3 +233,12 @@ from title_searches r join ({REQUEST_STATUS_SQL}) s on r.query_id = s.query_id
 left join ({PICKS_SQL}) p on r.query_id = p.query_id
 group by r.session_id
 """
+
+UNKNOWN_WORDS_SQL = f"""
+with known as (select distinct token from ({TITLE_INDEX_SQL}) i),
+w as (select distinct query_id, session_id, token
+      from (select query_id, session_id, unnest({_query_tokens_sql('query')}) as token from title_searches) u)
+select token as word, count(*) as requests, count(distinct session_id) as sessions
+from w where token not in (select token from known)
+group by token
+"""

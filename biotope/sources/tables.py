@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,16 +70,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local use."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["read_table", "workspace", "run_dir", "write_text_file", "read_text_file", "path_exists", "os"]
