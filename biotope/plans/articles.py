@@ -140,12 +140,14 @@ def gazetteer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def gazetteer_matches_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-word variant: the containment join first, then a boundary test only on
     the pairs that matched."""
-    a = _articles(spark, data_dir).select("page_id", "content", ascii_lower(F.col("content")).alias("low"))
+    a = _articles(spark, data_dir).select("page_id", ascii_lower(F.col("content")).alias("low"))
     g = _gazetteer_keys(spark, data_dir)
     j = a.join(F.broadcast(g), F.instr(F.col("low"), F.col("key")) > 0)
-    word = F.concat(F.lit(r"(?i)(?<![\p{L}\p{Nd}])\Q"), F.replace(F.col("country"), F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+    # both sides are ASCII lower-cased, which keeps every letter a letter, so the
+    # boundary test can run case-sensitively on the lower-cased text
+    word = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), F.replace(F.col("key"), F.lit(r"\E"), F.lit(r"\E\\E\Q")),
                     F.lit(r"\E(?![\p{L}\p{Nd}])"))
-    return j.filter(F.regexp_like(F.col("content"), word)).select("page_id", "country", "region")
+    return j.filter(F.regexp_like(F.col("low"), word)).select("page_id", "country", "region")
 
 
 def activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,11 +343,14 @@ from ({ARTICLES_SQL}) a join gazetteer g
 """
 
 BOUNDED_GAZETTEER_MATCHES_SQL = f"""
-select a.page_id, g.country, g.region
-from ({ARTICLES_SQL}) a join gazetteer g
-  on contains({_ascii_lower_sql('a.content')}, {_ascii_lower_sql('g.country')})
- and regexp_matches({_ascii_lower_sql('a.content')},
-                    '(^|[^\\p{{L}}\\p{{Nd}}])\\Q' || {_ascii_lower_sql('g.country')} || '\\E($|[^\\p{{L}}\\p{{Nd}}])')
+with j as (select a.page_id, g.country, g.region,
+                  string_split({_ascii_lower_sql('a.content')}, {_ascii_lower_sql('g.country')}) as parts
+           from ({ARTICLES_SQL}) a join gazetteer g
+             on contains({_ascii_lower_sql('a.content')}, {_ascii_lower_sql('g.country')}))
+select page_id, country, region from j
+where len(list_filter(range(1, len(parts)),
+                      lambda i: not regexp_matches(right(parts[i], 1), '[\\p{{L}}\\p{{Nd}}]')
+                            and not regexp_matches(left(parts[i + 1], 1), '[\\p{{L}}\\p{{Nd}}]'))) > 0
 """
 
 _ALSO_DIURNAL_PATTERN = (
