@@ -1,4 +1,4 @@
-"""The intersection and cleaning cases of the original program's own tests, on DataFrames.
+"""Posting-list intersection and page cleaning on DataFrames.
 
 Posting lists become titles: token t_i is in the title of entity d when d is in list
 i; searching all tokens at once must return the intersection of the lists.
