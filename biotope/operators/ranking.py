@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from biotope.sources.tables import checkpointed
+
 
 def rank_within(df: DataFrame, group: str, order: list[str], name: str = "rank",
                 total: str | None = None) -> DataFrame:
@@ -26,8 +28,8 @@ def rank_within(df: DataFrame, group: str, order: list[str], name: str = "rank",
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, group, *order).sortWithinPartitions(group, *order)
-    numbered = ranged.select("*", F.spark_partition_id().alias("_part"),
-                             F.monotonically_increasing_id().alias("_row")).checkpoint()
+    numbered = checkpointed(ranged.select("*", F.spark_partition_id().alias("_part"),
+                                          F.monotonically_increasing_id().alias("_row")))
     blocks = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")
     cols = ["_part", group, "_first", before.alias("_before")]

@@ -70,3 +70,10 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut there, so a
+    lost executor recomputes from the stored rows; the folder is resolved first."""
+    workspace(df.sparkSession)
+    return df.checkpoint()
