@@ -40,6 +40,9 @@ PAGES = {
     "star_title": ("Phi fox *", "\n'''Phi fox''' is found in Africa.\n" + EVIDENCE),
     "nothing_found": ("Chi fox", "\n'''Chi fox''' is a fox.\n" + EVIDENCE),
     "long_word": ("Psi fox", EVIDENCE + "The species is found in A" + "b" * 20000 + " and in Kenyaz.\n"),
+    "middle_east": ("Omega fox", "\n'''Omega fox''' is found in the Middle East.\n" + EVIDENCE),
+    "subject_sentence_only": ("Foo bird", EVIDENCE + "The Foo bird is found in Kenyaz.\n"
+                                                     "A trader is found in Norxyzia.\n"),
 }
 IDS = {k: i + 1 for i, k in enumerate(PAGES)}
 
@@ -91,6 +94,8 @@ def test_classification_reason(classified, key, reason):
     ("gazetteer", ["east africa"]),
     ("nested_place", ["south europe", "west asia"]),
     ("long_word", ["east africa"]),
+    ("middle_east", ["east middle east"]),
+    ("subject_sentence_only", ["east africa"]),
 ])
 def test_locations(entities, key, locations):
     assert entities[IDS[key]]["locations"] == locations
