@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from biotope.functions.text import or_empty, strip_ws
 from biotope.operators.extraction import ENTITY_COLUMNS, extract_entities
 from biotope.sources.revisions import articles, current_revisions
+from biotope.sources.tables import checkpointed
 
+TOUCHED_BROADCAST_ROWS = 4_000_000
 ACTIVITY_VALUES = (["diurnal"], ["nocturnal"], ["nocturnal", "diurnal"])
 
 
@@ -101,14 +103,22 @@ def upsert(stored: DataFrame, revisions: DataFrame, gazetteer: DataFrame) -> tup
     row) are re-extracted; their fresh row replaces the stored one with extracted_at =
     revision_ts, or they are deleted when they are no longer entities. Other stored rows
     stay as they are. The pages to touch are found from revision times alone; only
-    their revisions, with text, go on to the current-revision step and extraction.
+    their current revisions, with text, go on to extraction. Up to
+    TOUCHED_BROADCAST_ROWS touched pages, their ids are broadcast and filter the
+    revisions before the reduction; beyond that all revisions are reduced first.
     Returns (merged table, per-page action rows).
     """
     s = stored.select("page_id", "extracted_at")
     times = current_revisions(revisions, fields=["revision_ts"]).select("page_id", "revision_ts")
-    touched = times.join(s, "page_id", "left").filter(
-        F.col("extracted_at").isNull() | (F.col("revision_ts") > F.col("extracted_at")))
-    cur = current_revisions(revisions.join(touched.select("page_id"), "page_id", "left_semi"))
+    touched = checkpointed(times.join(s, "page_id", "left").filter(
+        F.col("extracted_at").isNull() | (F.col("revision_ts") > F.col("extracted_at"))))
+    ids = touched.select("page_id")
+    if touched.count() <= TOUCHED_BROADCAST_ROWS:
+        # a bounded id set: filter revisions where they lie, so the reduction below still
+        # combines a hot page's revisions on every map task before its shuffle
+        cur = current_revisions(revisions.join(F.broadcast(ids), "page_id", "left_semi"))
+    else:
+        cur = current_revisions(revisions).join(ids, "page_id", "left_semi")
     fresh = extract_entities(articles(cur), gazetteer).join(cur.select("page_id", "revision_ts"), "page_id")
     fresh = fresh.select(*ENTITY_COLUMNS, F.col("revision_ts").alias("extracted_at"))
     kept = stored.join(touched.select("page_id"), "page_id", "left_anti")

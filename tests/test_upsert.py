@@ -26,3 +26,14 @@ def test_upsert_twice_equals_once(spark, sf001):
     assert second["inserted"] == second["updated"] == second["deleted"] == 0
     assert second["kept"] == len(once)
     assert first["kept"] + first["inserted"] + first["updated"] == len(once)
+
+
+def test_upsert_paths_agree(spark, sf001, monkeypatch):
+    from biotope.operators import entity_table as et
+
+    wp, gaz = read_table(spark, sf001, "wiki_pages"), read_table(spark, sf001, "gazetteer")
+    stored = read_table(spark, sf001, "species_list")
+    broadcast_ids = rows(et.upsert(stored, wp, gaz)[0])
+    monkeypatch.setattr(et, "TOUCHED_BROADCAST_ROWS", 0)
+    reduced_first = rows(et.upsert(stored, wp, gaz)[0])
+    assert broadcast_ids == reduced_first
