@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from biotope.operators import entity_table as et
 from biotope.operators.cards import entity_card
 from biotope.operators.extraction import check_gazetteer_size, extract_entities
+from biotope.operators.skew import bucketed_join
 from biotope.sources.report import report
 from biotope.sources.revisions import articles, current_revisions
 from biotope.sources.tables import read_table, run_dir
@@ -57,14 +58,17 @@ def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose page has a newer current revision; edits counts the distinct
     revisions after extracted_at. Revisions are first reduced to distinct
-    (page_id, revision_id, revision_ts) before they meet the stored rows."""
+    (page_id, revision_id, revision_ts) (copies are equal rows) before they meet the
+    stored rows."""
     wp = read_table(spark, data_dir, "wiki_pages")
     s = _entities(spark, data_dir).select("page_id", "extracted_at")
     cur = current_revisions(wp, fields=["revision_ts"]).select("page_id", "revision_ts")
     stale = s.join(cur, "page_id").filter(F.col("revision_ts") > F.col("extracted_at"))
     revs = wp.select("page_id", "revision_id", F.col("revision_ts").alias("ts")).distinct()
-    edits = revs.join(stale.select("page_id", "extracted_at"), "page_id").filter(F.col("ts") > F.col("extracted_at"))
-    counts = edits.groupBy("page_id").agg(F.count_distinct("revision_id").alias("edits"))
+    # a page may hold a large share of all revisions: its revisions are cut into buckets
+    edits = bucketed_join(stale.select("page_id", "extracted_at"), revs, ["page_id"], "revision_id").filter(
+        F.col("ts") > F.col("extracted_at"))
+    counts = edits.groupBy("page_id").agg(F.count(F.lit(1)).alias("edits"))
     return stale.join(counts, "page_id", "left").select(
         "page_id", "extracted_at", "revision_ts", F.coalesce("edits", F.lit(0)).cast("bigint").alias("edits"))
 
