@@ -120,7 +120,7 @@ def upsert(stored: DataFrame, revisions: DataFrame, gazetteer: DataFrame) -> tup
     else:
         cur = current_revisions(revisions).join(ids, "page_id", "left_semi")
     fresh = extract_entities(articles(cur), gazetteer).join(cur.select("page_id", "revision_ts"), "page_id")
-    fresh = fresh.select(*ENTITY_COLUMNS, F.col("revision_ts").alias("extracted_at"))
+    fresh = checkpointed(fresh.select(*ENTITY_COLUMNS, F.col("revision_ts").alias("extracted_at")))
     kept = stored.join(touched.select("page_id"), "page_id", "left_anti")
     merged = kept.select(*ENTITY_COLUMNS, "extracted_at").unionByName(fresh)
     t = touched.select("page_id", F.col("extracted_at").isNotNull().alias("had"))
