@@ -31,57 +31,68 @@ def _subject_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw page fragment with the envelope, references and file links removed by the ordered cleaning rules."""
     xml = read_table(spark, data_dir, "page_xml")
     return xml.select("xml_id", clean.clear_content(F.col("xml")).alias("cleaned"))
 
 
 def clear_page_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw page fragment with the page envelope around the article body removed."""
     xml = read_table(spark, data_dir, "page_xml")
     return xml.select("xml_id", clean.clear_envelope(F.col("xml")).alias("body"))
 
 
 def clear_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current revision texts without inline references (escaped and plain), with the characters removed."""
     t = _texts(spark, data_dir).select("page_id", "text", clean.clear_references(F.col("text")).alias("cleaned"))
     return t.select("page_id", F.col("cleaned").alias("text"),
                     (F.length("text") - F.length("cleaned")).cast("bigint").alias("removed"))
 
 
 def clear_file_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current revision texts without file links (each through its line end), with the number removed."""
     t = _texts(spark, data_dir)
     return t.select("page_id", clean.clear_file_links(F.col("text")).alias("text"),
                     clean.count_file_links(F.col("text")).cast("int").alias("links"))
 
 
 def animal_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose cleaned text mentions a taxonomy gate word: the cheap first filter."""
     return _articles(spark, data_dir).filter(cl.gate(F.col("content"))).select("page_id", "title")
 
 
 def evidence_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct animal-evidence words of each article, the first match of each line only."""
     a = _articles(spark, data_dir).select("page_id", cl.evidence_words(F.col("content")).alias("words"))
     return a.select("page_id", "words", F.size("words").cast("int").alias("n_words"))
 
 
 def extinct_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each article that speak of extinction or saurs, and whether that marks a fossil taxon."""
     a = _articles(spark, data_dir).select("page_id", cl.extinct_lines(F.col("content")).cast("int").alias("n"))
     return a.select("page_id", F.col("n").alias("extinct_lines"), (F.col("n") >= vocab.FOSSIL_LINES).alias("fossil"))
 
 
 def lead_sentence_extinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's lead sentence and whether it calls the taxon extinct or early without saying extant."""
     a = _articles(spark, data_dir).select("page_id", cl.lead_sentence(F.col("content")).alias("lead"))
     return a.select("page_id", "lead", cl.lead_extinct(F.col("lead")).alias("lead_extinct"))
 
 
 def classify_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each article is about a living animal, with every test's value and the first failing test."""
     return classify_pages(_articles(spark, data_dir))
 
 
 def title_subject_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title tokens and subject word (last token without brackets) of every (page, title) delivered."""
     pages = read_table(spark, data_dir, "wiki_pages").select("page_id", "title").distinct()
     return pages.select("page_id", "title", title_tokens(F.col("title")).alias("tokens"),
                         subject_word(F.col("title")).alias("subject"))
 
 
 def lead_paragraph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lead passages of each article that the location, habitat and extinct rules read."""
     c = F.col("content")
     return _articles(spark, data_dir).select(
         "page_id",
@@ -92,6 +103,7 @@ def lead_paragraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def habitat_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first line of each article's habitat section, cut at a negation."""
     return _articles(spark, data_dir).select("page_id", ex.habitat_section(F.col("content")).alias("section"))
 
 
@@ -101,21 +113,25 @@ def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences of each article that say where the animal lives and name it, with negations trimmed."""
     return _sentences(spark, data_dir).select("page_id", "s.seq", "s.sentence", "s.trimmed")
 
 
 def location_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate place phrases cut from each kept location sentence."""
     a = _subject_articles(spark, data_dir)
     cands = ex.location_candidates(ex.location_sentences(F.col("content"), F.col("subject")))
     return a.select("page_id", F.explode(cands).alias("c")).select("page_id", "c.seq", "c.pos", "c.candidate")
 
 
 def lead_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualified locations from each article's lead paragraph."""
     a = _articles(spark, data_dir)
     return a.select("page_id", ex.lead_locations(ex.lead_for_locations(F.col("content"))).alias("locations"))
 
 
 def content_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations from the candidate phrases of each whole article, unknown names through the gazetteer."""
     gaz = read_table(spark, data_dir, "gazetteer")
     check_gazetteer_size(gaz)
     a = _subject_articles(spark, data_dir).withColumn("gz", gazetteer_column(gaz))
@@ -151,21 +167,25 @@ def gazetteer_matches_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each article's animal is nocturnal, diurnal or both."""
     a = _subject_articles(spark, data_dir)
     return a.select("page_id", ex.activity_time(F.col("content"), F.col("subject")).alias("activity_time"))
 
 
 def lead_habitats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised habitat words of each article's lead paragraph and habitat section."""
     c = F.col("content")
     return _articles(spark, data_dir).select(
         "page_id", ex.lead_habitats(ex.lead_for_habitats(c), ex.habitat_section(c)).alias("habitats"))
 
 
 def fallback_habitats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Habitat words mentioned at least three times in each article."""
     return _articles(spark, data_dir).select("page_id", ex.fallback_habitats(F.col("content")).alias("habitats"))
 
 
 def habitat_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each normalised habitat word occurs in each article."""
     a = _articles(spark, data_dir).select("page_id", ex.habitat_words(F.col("content")).alias("w"))
     return a.select("page_id", F.explode(ex.habitat_counts(F.col("w"))).alias("h")).select("page_id", "h.habitat", "h.n")
 

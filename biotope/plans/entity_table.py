@@ -20,6 +20,7 @@ def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every stored entity row against the record rules; invalid rows go to a quarantine table."""
     folder = run_dir(spark, "validate_entities")
     checked = et.validate(_entities(spark, data_dir))
     checked.write.mode("errorifexists").parquet(folder + "/checked")
@@ -31,24 +32,29 @@ def validate_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing the size and make-up of the stored entity list."""
     return et.summary(_entities(spark, data_dir))
 
 
 def entity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display card of every stored entity."""
     e = _entities(spark, data_dir)
     return e.select("page_id", entity_card(F.col("title"), F.col("locations"), F.col("habitats"),
                                            F.col("activity_time")).alias("card"))
 
 
 def location_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored entities list each location and each habitat value."""
     return et.value_frequency(_entities(spark, data_dir))
 
 
 def location_habitat_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored entities list each (location, habitat) pair."""
     return et.location_habitat_pairs(_entities(spark, data_dir))
 
 
 def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page of a fresh extraction or the stored list, classed as added, removed, changed or unchanged."""
     gaz = read_table(spark, data_dir, "gazetteer")
     check_gazetteer_size(gaz)
     new = extract_entities(articles(current_revisions(read_table(spark, data_dir, "wiki_pages"))), gaz)
@@ -74,6 +80,7 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored entities whose page is no longer an article, with the reason."""
     wp = read_table(spark, data_dir, "wiki_pages").withColumn("no_text", F.col("text").isNull())
     cur = current_revisions(wp, fields=["ns", "redirect_title", "no_text"]).select(
         "page_id", "ns", "redirect_title", "no_text", F.lit(True).alias("seen"))

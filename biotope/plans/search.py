@@ -33,29 +33,35 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_title_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the title index of the stored entities."""
     return stored_index(spark, _entities(spark, data_dir))
 
 
 def index_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities and occurrences of every indexed title word."""
     return doc_frequency(build_title_index(_entities(spark, data_dir)))
 
 
 def posting_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting list of every indexed title word."""
     return posting_lists(build_title_index(_entities(spark, data_dir)))
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All search requests answered at once by boolean-AND search over the stored index."""
     index = stored_index(spark, _entities(spark, data_dir))
     return search(index, _requests(spark, data_dir))
 
 
 def search_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: its tokens, unknown words, match count and outcome."""
     index = build_title_index(_entities(spark, data_dir))
     req = _requests(spark, data_dir)
     return request_status(index, req, search(index, req))
 
 
 def search_result_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first result page (five numbered cards) of every search request."""
     ents = _entities(spark, data_dir)
     hits = search(build_title_index(ents), _requests(spark, data_dir)).filter(F.col("rank") <= PAGE_SIZE)
     cards = ents.select(F.col("page_id").alias("doc_id"),
@@ -71,6 +77,7 @@ def search_result_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity each user picked by result number."""
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
     return picks(search(build_title_index(ents), req), req, ents)
@@ -88,6 +95,7 @@ def title_self_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search outcomes and picks per user session."""
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
     index = build_title_index(ents)
