@@ -9,6 +9,7 @@ from biotope.functions import vocab
 
 
 def lines(content: Column) -> Column:
+    """Article text split into lines at CRLF, CR or LF."""
     return F.split(content, vocab.LINE_BREAK, -1)
 
 
@@ -29,6 +30,7 @@ def extinct_lines(content: Column) -> Column:
 
 
 def lead_sentence(content: Column) -> Column:
+    """The lead sentence (bold title, then is/are, up to the first full stop), else null."""
     return F.regexp_substr(content, F.lit(vocab.LEAD_SENTENCE))
 
 

@@ -21,16 +21,20 @@ def clear_content(c: Column) -> Column:
 
 
 def clear_envelope(c: Column) -> Column:
+    """Remove the page envelope around the article body."""
     return apply_rules(c, vocab.ENVELOPE_RULES)
 
 
 def clear_references(c: Column) -> Column:
+    """Remove escaped and plain inline references, in rule order."""
     return apply_rules(c, vocab.REFERENCE_RULES)
 
 
 def clear_file_links(c: Column) -> Column:
+    """Remove file links, each through the end of its line."""
     return F.regexp_replace(c, vocab.FILE_LINK_RULE, "")
 
 
 def count_file_links(c: Column) -> Column:
+    """Number of file links that clear_file_links removes."""
     return F.size(F.regexp_extract_all(c, F.lit(vocab.FILE_LINK_RULE), 0))

@@ -25,18 +25,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 # Lead passages -------------------------------------------------------------
 
 def lead_for_locations(content: Column) -> Column:
+    """Lead passage read by the location rule: up to a line end, except or the word not."""
     return F.regexp_substr(content, F.lit(vocab.LEAD_LOCATIONS))
 
 
 def lead_for_habitats(content: Column) -> Column:
+    """Lead passage read by the habitat rule: up to the line end."""
     return F.regexp_substr(content, F.lit(vocab.LEAD_HABITATS))
 
 
 def lead_sentence(content: Column) -> Column:
+    """Lead sentence read by the extinct test: up to the first full stop."""
     return F.regexp_substr(content, F.lit(vocab.LEAD_SENTENCE))
 
 
 def habitat_section(content: Column) -> Column:
+    """First line of the habitat section, cut at a blank line or a negation."""
     return F.regexp_substr(content, F.lit(vocab.HABITAT_SECTION))
 
 
@@ -174,6 +178,7 @@ def content_locations(candidates: Column, gazetteer: Column) -> Column:
 
 
 def content_locations_of(content: Column, subject: Column, gazetteer: Column) -> Column:
+    """Locations from the whole article text: candidates of kept sentences, then the fold."""
     return content_locations(candidate_texts(content, subject), gazetteer)
 
 
@@ -192,6 +197,7 @@ def habitat_words(passage: Column) -> Column:
 
 
 def lead_habitats(lead: Column, section: Column) -> Column:
+    """Habitat words of the lead passage, then of the habitat section, each once."""
     return F.array_distinct(F.concat(habitat_words(lead), habitat_words(section)))
 
 
@@ -224,6 +230,7 @@ def nocturnal_sentence(content: Column, subject: Column) -> Column:
 
 
 def activity_time(content: Column, subject: Column) -> Column:
+    """[nocturnal], [nocturnal, diurnal] or [diurnal] from the activity sentence."""
     return let(
         nocturnal_sentence(content, subject),
         lambda m: F.when(m.isNull(), F.array(F.lit(vocab.DIURNAL)))

@@ -59,6 +59,7 @@ def quote_regex(c: Column) -> Column:
 
 
 def empty_strings() -> Column:
+    """An empty array<string> literal."""
     return F.array().cast("array<string>")
 
 

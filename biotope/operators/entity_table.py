@@ -33,6 +33,7 @@ def problems(df: DataFrame) -> Column:
 
 
 def validate(entities: DataFrame) -> DataFrame:
+    """Entity rows with their rule problems and a valid flag."""
     p = entities.select("*", problems(entities).alias("problems"))
     return p.select("*", (F.size("problems") == 0).alias("valid"))
 
@@ -57,6 +58,7 @@ def summary(entities: DataFrame) -> DataFrame:
 
 
 def value_frequency(entities: DataFrame) -> DataFrame:
+    """(kind, value, entities): how many entities list each location and habitat value."""
     kinds = F.array_union(
         F.transform(F.array_distinct(or_empty(F.col("locations"))), lambda v: F.struct(F.lit("location").alias("kind"), v.alias("value"))),
         F.transform(F.array_distinct(or_empty(F.col("habitats"))), lambda v: F.struct(F.lit("habitat").alias("kind"), v.alias("value"))),
@@ -76,6 +78,7 @@ def location_habitat_pairs(entities: DataFrame) -> DataFrame:
 
 
 def as_set(c: Column) -> Column:
+    """A list as a sorted set of distinct values; null counts as empty."""
     return F.array_sort(F.array_distinct(or_empty(c)))
 
 

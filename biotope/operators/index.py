@@ -23,6 +23,7 @@ def write_title_index(index: DataFrame, path: str, files: int | None = None) ->
 
 
 def doc_frequency(index: DataFrame) -> DataFrame:
+    """(token, docs, occurrences) over an index."""
     return index.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.sum("tf").cast("bigint").alias("occurrences"))
 
 

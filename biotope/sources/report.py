@@ -13,6 +13,7 @@ log = logging.getLogger("biotope")
 
 
 def report(spark: SparkSession, folder: str, job: str, counts: dict) -> dict:
+    """Log a job's counts and store them as _REPORT.json in its output folder."""
     clean = {k: (int(v) if v is not None else None) for k, v in counts.items()}
     log.info("%s: %s", job, clean)
     write_text_file(spark, f"{folder.rstrip('/')}/_REPORT.json", json.dumps({"job": job, **clean}, sort_keys=True))

@@ -37,6 +37,7 @@ def current_revisions(revisions: DataFrame, with_delivered: bool = False,
 
 
 def is_article():
+    """Namespace 0, no redirect and a text: the revision is an article."""
     return (F.col("ns") == 0) & F.col("redirect_title").isNull() & F.col("text").isNotNull()
 
 

@@ -38,6 +38,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path, through the session's configuration."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -57,6 +58,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
     fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return None

@@ -14,11 +14,13 @@ POINTER = "_CURRENT"
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of a table's current version, or None before the first write."""
     name = read_text_file(spark, f"{table.rstrip('/')}/{POINTER}")
     return f"{table.rstrip('/')}/{name.strip()}" if name else None
 
 
 def read_versioned(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a versioned table."""
     path = current_version(spark, table)
     if path is None:
         raise FileNotFoundError(f"no version of table {table}")
@@ -51,6 +53,7 @@ def write_versioned_set(frames: dict[str, DataFrame], root: str) -> dict[str, st
 
 
 def read_versioned_set(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """One table of the current version of a table set."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no version of table set {root}")
