@@ -55,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     comes back as empty text. Rows that repeat a doc_id count as one document.
     """
     rows = keyed_rows(docs)
-    return rows.join(repeated_lines(rows, min_chars), KEY, "left").select(*with_text(docs.columns, _kept_text()))
+    return with_text(rows.join(repeated_lines(rows, min_chars), KEY, "left"), docs.columns, _kept_text())
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

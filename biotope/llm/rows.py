@@ -36,8 +36,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
                        F.struct("*").alias("row"))
 
 
-def with_text(columns: list[str], text: Column) -> list[Column]:
-    """The input's own columns out of ``row``, with ``text`` replaced and ``n_chars``, where
-    there is one, counted anew."""
-    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return [changed.get(c, F.col("row").getField(c)).alias(c) for c in columns]
+def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The input's own ``columns`` out of ``row``, with ``text`` replaced and ``n_chars``, where
+    there is one, counted anew. The new text is computed once, in a projection of its own."""
+    changed = {"text": F.col("new"), "n_chars": F.char_length("new").cast("long")}
+    return rows.select("row", text.alias("new")).select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns])
