@@ -89,7 +89,7 @@ def permuted(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 def _draw(side: str) -> Column:
     """Quotas of the left half of a node: the blocks are passed one by one, and each goes left
     with the chance that is left for it (a multivariate hypergeometric draw)."""
-    start = F.struct(F.col("blocks").alias("rest"), F.expr("blocks div 2").alias("left"), F.array().cast("array<int>").alias("drawn"))
+    start = F.struct(F.col("blocks").alias("rest"), F.expr("int(blocks div 2)").alias("left"), F.array().cast("array<int>").alias("drawn"))
 
     def source(state: Column, quota: Column) -> Column:
         inner = F.struct(state["rest"].alias("rest"), state["left"].alias("left"))

@@ -24,6 +24,8 @@ SIMILARITY = 0.8
 REGISTERS = 256
 #: Registers of a band; 36 bands miss a pair of similarity 0.8 once in 5,000 times.
 BAND = 7
+#: Texts of a bucket up to which all of them are compared, if its hub leaves several groups.
+SMALL_BUCKET = 40
 #: Texts compared with one hub by one task.
 HUB_TEXTS = 2_000
 
@@ -172,8 +174,10 @@ def linked_texts(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     and ``firsts`` the smallest id of each node.
 
     In each bucket of a band every text is first compared with one hub, the text that shares most
-    buckets, so a group of thousands of copies costs one comparison a copy. What a bucket then
-    still holds in different groups is compared across the groups, so no link is lost.
+    buckets, so a group of thousands of copies costs one comparison a copy. What a small bucket then
+    still holds in different groups is compared across the groups. Two texts that are close to each
+    other but not to the hub of a large bucket share changes that the hub lacks; registers won by
+    those put them into small buckets together.
     """
     bands = texts.select("node", "text").mapInArrow(_bands, "node long, bands array<long>")
     members = bands.select("node", F.explode("bands").alias("bucket")).distinct()
@@ -185,7 +189,8 @@ def linked_texts(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     links = checkpointed(verified_pairs(texts, firsts, tried))
     groups = components(links)
     grouped = members.select("bucket", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    open_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(
+        (F.col("low") < F.col("high")) & F.col("n").between(3, SMALL_BUCKET))
     rest = checkpointed(grouped.join(open_buckets.select("bucket"), "bucket"))
     other = rest.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     across = rest.join(other, "bucket").where("root <> hub_root and node > hub").select("hub", "node").distinct()
