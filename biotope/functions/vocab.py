@@ -54,8 +54,9 @@ LOCATION_SENTENCE = (
 # Subject words other than the title's last word.
 SUBJECT_WORDS = r"(?i)they|species|\bit\b"
 
-# Candidate place phrase: up to three words, then capitalised names.
-LOCATION_CANDIDATE = r"([^.,\s]*?\s){0,3}\[{0,2}[A-Z][\p{L}'-]*\b(\s|]|,|\.)([A-Z][\p{L}'-]*\s?)*"
+# Candidate place phrase: up to three words, then capitalised names. The names at the end are
+# matched without going back, so a run of thousands of them needs no deep stack.
+LOCATION_CANDIDATE = r"([^.,\s]*?\s){0,3}\[{0,2}[A-Z][\p{L}'-]*\b(\s|]|,|\.)(?:[A-Z][\p{L}'-]*+\s?+)*+"
 
 # Location names, in match order.
 LOCATIONS = (

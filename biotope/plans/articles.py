@@ -12,6 +12,7 @@ from biotope.functions import extract as ex
 from biotope.functions import vocab
 from biotope.functions.text import ascii_lower, subject_word, title_tokens
 from biotope.operators.extraction import check_gazetteer_size, classify_pages, gazetteer_column
+from biotope.operators.names import contained_names
 from biotope.sources.revisions import articles, current_revisions
 from biotope.sources.tables import read_table
 
@@ -138,32 +139,20 @@ def content_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("page_id", ex.content_locations_of(F.col("content"), F.col("subject"), F.col("gz")).alias("locations"))
 
 
-def _gazetteer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    gaz = read_table(spark, data_dir, "gazetteer")
-    check_gazetteer_size(gaz)
-    return gaz.select("country", "region", ascii_lower(F.col("country")).alias("key"))
+def _place_names(spark: SparkSession, data_dir: str, whole_words: bool) -> DataFrame:
+    a = _articles(spark, data_dir).select("page_id", ascii_lower(F.col("content")).alias("low"))
+    g = read_table(spark, data_dir, "gazetteer").select("country", "region", ascii_lower(F.col("country")).alias("key"))
+    return contained_names(a, g, whole_words).select("page_id", "country", "region")
 
 
 def gazetteer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text-by-table containment join; the size-checked gazetteer is broadcast and each
-    article is tested against every entry (no word boundary, ASCII case)."""
-    a = _articles(spark, data_dir).select("page_id", ascii_lower(F.col("content")).alias("low"))
-    g = _gazetteer_keys(spark, data_dir)
-    j = a.join(F.broadcast(g), F.instr(F.col("low"), F.col("key")) > 0)
-    return j.select("page_id", "country", "region")
+    """Every gazetteer row whose place name an article contains (no word boundary, ASCII case)."""
+    return _place_names(spark, data_dir, whole_words=False)
 
 
 def gazetteer_matches_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-word variant: the containment join first, then a boundary test only on
-    the pairs that matched."""
-    a = _articles(spark, data_dir).select("page_id", ascii_lower(F.col("content")).alias("low"))
-    g = _gazetteer_keys(spark, data_dir)
-    j = a.join(F.broadcast(g), F.instr(F.col("low"), F.col("key")) > 0)
-    # both sides are ASCII lower-cased, which keeps every letter a letter, so the
-    # boundary test can run case-sensitively on the lower-cased text
-    word = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), F.replace(F.col("key"), F.lit(r"\E"), F.lit(r"\E\\E\Q")),
-                    F.lit(r"\E(?![\p{L}\p{Nd}])"))
-    return j.filter(F.regexp_like(F.col("low"), word)).select("page_id", "country", "region")
+    """Whole-word variant: no letter or digit touches the place name."""
+    return _place_names(spark, data_dir, whole_words=True)
 
 
 def activity_time(spark: SparkSession, data_dir: str) -> DataFrame:

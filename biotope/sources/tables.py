@@ -45,16 +45,18 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a side file, then rename it."""
+    """Write a small text file atomically: write a side file, then rename it over the old
+    one, so that on HDFS readers find either the old or the new text at any time."""
     fs, p = hadoop_fs(spark, path)
-    jvm = spark._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + "." + uuid.uuid4().hex)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    tmp = hadoop.Path(p.getParent(), "." + p.getName() + "." + uuid.uuid4().hex)
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(tmp, p, options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -141,3 +141,11 @@ def test_subject_word_strips_brackets(spark):
 def test_repeated_title_word_counts_twice(spark):
     index = build_title_index(spark.createDataFrame([(7, "Pavo pavo")], "page_id long, title string"))
     assert [(r["token"], r["tf"]) for r in index.collect()] == [("pavo", 2)]
+
+
+def test_thousands_of_capitalised_words_in_a_row(spark):
+    """A made-up sentence of 20,000 names does not overflow the stack of the pattern matcher."""
+    text = "The animal is found in the north of " + "Abc " * 20_000 + "."
+    phrases = ex.location_candidates(F.array(F.struct(F.lit(1).alias("seq"), F.col("text").alias("trimmed"))))
+    found = spark.createDataFrame([(text,)], "text string").select(phrases.alias("p")).first().p
+    assert found[-1].candidate.count("Abc") == 20_000
