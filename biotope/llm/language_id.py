@@ -32,8 +32,22 @@ def fit(docs: DataFrame, per_language: int = TRAINING_DOCS) -> crf.Model | None:
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     order = F.struct(F.xxhash64("doc_id"), F.col("doc_id"))
     ids = _smallest(labelled, order, per_language)
-    sample = labelled.join(F.broadcast(ids), ["lang", "doc_id"]).select("doc_id", "lang", "text").orderBy("doc_id", "text").collect()
-    return crf.train([r.text.encode() for r in sample], [r.lang for r in sample]) if sample else None
+    sample = labelled.join(F.broadcast(ids), ["lang", "doc_id"]).select("doc_id", "lang", "text")
+    fitted = (sample.repartition(1).sortWithinPartitions("doc_id", "lang", "text")
+              .mapInArrow(_train, "labels array<string>, features binary, transitions binary").collect())
+    if not fitted:
+        return None
+    labels, *weights = fitted[0]
+    features, transitions = (np.frombuffer(w, np.float32).reshape(-1, len(labels)) for w in weights)
+    return crf.Model(labels, features, transitions)
+
+
+def _train(batches):
+    """Fit the model in one task, whose input is the bounded sample; only its weights leave it."""
+    rows = [r for batch in batches for r in batch.to_pylist()]
+    if rows:
+        model = crf.train([r["text"].encode() for r in rows], [r["lang"] for r in rows])
+        yield pa.RecordBatch.from_pylist([{"labels": model.labels, "features": model.features.tobytes(), "transitions": model.transitions.tobytes()}])
 
 
 def _smallest(labelled: DataFrame, order: Column, n: int) -> DataFrame:
