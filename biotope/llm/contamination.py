@@ -11,22 +11,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biotope.functions.extract import let
 from biotope.llm.rows import KEY, keyed, keyed_rows
 from biotope.sources.tables import checkpointed, read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same words before A-Z are put in lower case.
+WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 #: Rarest terms of a window whose posting lists are intersected before tokens are compared.
 LOOKUP_TERMS = 2
 
 
+#: Rows up to which a table made from the benchmark is sent to every task instead of being shuffled.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it was counted and found small."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def tokens(text: str) -> Column:
     """Words of a text column, A-Z in lower case."""
     return F.regexp_extract_all(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
+def word_count(text: str) -> Column:
+    """The number of ``tokens`` of a text column."""
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD_ANY_CASE)).cast("long")
+
+
 def postings(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Index part for ``terms`` (distinct column ``term``): ``term, id, tag, pos``."""
     return rows.select(*KEY, F.posexplode(tokens("text")).alias("pos", "term")).join(terms, "term")
@@ -63,7 +80,7 @@ def phrase_candidates(index: DataFrame, lookups: DataFrame, slack: int = 0) -> D
     Sums run on the map side, so a frequent term spreads over all tasks.
     """
     wanted = lookups.groupBy("item", "first").agg(F.count("*").alias("wanted"))
-    places = lookups.select("item", "at", "term").distinct()
+    places = small_side(checkpointed(lookups.select("item", "at", "term").distinct()))
     shift = F.col("pos") - F.col("at")
     shifts = F.array(shift) if not slack else F.array(
         (F.floor(shift / (slack + 1)) * (slack + 1)).cast("int"), ((F.floor(shift / (slack + 1)) + 1) * (slack + 1)).cast("int"))
@@ -77,16 +94,18 @@ def phrase_matches(rows: DataFrame, items: DataFrame, candidates: DataFrame, win
     """``id, tag, hits``: per document with a match, its array of (item_id, positions), where
     positions are those of document words inside occurrences of the item's windows."""
     placed = candidates.join(items, "item").groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("at"))
-    found = rows.join(placed, KEY).select(*KEY, "at", tokens("text").alias("doc"))
+    found = rows.join(placed, KEY)
 
-    def positions(c: Column) -> Column:
+    def positions(doc: Column, c: Column) -> Column:
         length = F.least(F.lit(window), F.size(c["words"]))
         starts = F.filter(F.sequence(F.lit(0), F.size(c["words"]) - length), lambda o: (o + c["shift"] >= 0) & (
-            F.slice("doc", F.greatest(o + c["shift"], F.lit(0)) + 1, length) == F.slice(c["words"], o + 1, length)))
+            F.slice(doc, F.greatest(o + c["shift"], F.lit(0)) + 1, length) == F.slice(c["words"], o + 1, length)))
         return F.array_distinct(F.flatten(F.transform(
             starts, lambda o: F.sequence(o + c["shift"], o + c["shift"] + length - 1))))
 
-    hits = F.transform("at", lambda c: F.struct(c["item_id"].alias("item_id"), positions(c).alias("positions")))
+    # Bound once: as a column of its own the words would be taken apart again for every comparison.
+    hits = let(tokens("text"), lambda doc: F.transform(
+        "at", lambda c: F.struct(c["item_id"].alias("item_id"), positions(doc, c).alias("positions"))))
     return (found.select(*KEY, hits.alias("hits"))
             .select(*KEY, F.filter("hits", lambda h: F.size(h["positions"]) > 0).alias("hits")).where("size(hits) > 0"))
 
@@ -95,14 +114,14 @@ def contamination(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """``id, tag, n_hit, item_ids``: for documents that hold windows of test items, the words
     covered and the items, sorted as strings. ``rows`` has ``id, tag, text``."""
     items = checkpointed(test_items(benchmark))
-    vocabulary = items.select(F.explode("words").alias("term")).distinct()
+    vocabulary = small_side(checkpointed(items.select(F.explode("words").alias("term")).distinct()))
     counts = rows.select(F.explode(tokens("text")).alias("term")).join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n"))
     lookups = checkpointed(lookup_terms(items, counts, window))
-    index = postings(rows, lookups.select("term").distinct())
+    index = postings(rows, small_side(checkpointed(lookups.select("term").distinct())))
     matches = phrase_matches(rows, items, phrase_candidates(index, lookups), window)
-    return matches.groupBy(*KEY).agg(F.first("hits").alias("hits")).select(
+    return matches.select(
         *KEY, F.size(F.array_distinct(F.flatten(F.col("hits.positions")))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.filter(F.col("hits.item_id"), lambda i: i.isNotNull()))).alias("item_ids"))
+        F.array_sort(F.array_distinct(F.filter(F.col("hits.item_id"), lambda i: i.isNotNull()))).alias("item_ids")).distinct()
 
 
 def _contaminated(n_words: Column) -> Column:
@@ -117,7 +136,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """
     rows = keyed_rows(docs)
     found = contamination(rows, benchmark, window)
-    return (rows.join(found, KEY, "left").where(~_contaminated(F.size(tokens("text"))))
+    return (rows.join(found, KEY, "left").where(~_contaminated(word_count("text")))
             .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))
 
 
@@ -125,7 +144,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside test passages, the items found, and the verdict."""
     rows = keyed(read_table(spark, data_dir, "documents"))
     found = contamination(rows, read_table(spark, data_dir, "benchmark"))
-    sized = rows.select("doc_id", *KEY, F.size(tokens("text")).cast("long").alias("n_words"))
+    sized = rows.select("doc_id", *KEY, word_count("text").alias("n_words"))
     return sized.join(found, KEY, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
