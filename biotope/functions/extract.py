@@ -141,12 +141,6 @@ def first_location_name(candidate: Column) -> Column:
         for n in vocab.LOCATIONS]))
 
 
-def gazetteer_regions(candidate: Column, gazetteer: Column) -> Column:
-    """Sorted distinct regions of the gazetteer places contained in the candidate (ASCII case)."""
-    return let(ascii_lower(candidate), lambda low: F.array_sort(F.array_distinct(F.transform(
-        F.filter(gazetteer, lambda g: F.instr(low, g["key"]) > 0), lambda g: g["region"]))))
-
-
 def candidate_texts(content: Column, subject: Column) -> Column:
     """Distinct candidate phrases of the kept location sentences, first-seen order.
 
@@ -159,17 +153,22 @@ def candidate_texts(content: Column, subject: Column) -> Column:
     return F.array_distinct(F.flatten(phrases))
 
 
-def content_locations(candidates: Column, gazetteer: Column) -> Column:
-    """Locations from the candidate phrases (array<string>) of the whole article, in
-    order; unknown names go through the gazetteer (array<struct<key, region>>)."""
-    named = F.transform(candidates, lambda m: F.struct(m.alias("text"), first_location_name(m).alias("name")))
-    resolved = F.transform(
-        named,
-        lambda e: F.struct(e["text"].alias("text"), e["name"].alias("name"),
-                           F.when(e["name"].isNull(), gazetteer_regions(e["text"], gazetteer)).alias("regions")),
-    )
+def place_phrases(content: Column, subject: Column) -> Column:
+    """array<struct<pos, text, name>>: the candidate phrases of the whole article, each with the
+    location name it holds, if any."""
+    return F.transform(candidate_texts(content, subject), lambda m, i: F.struct(
+        i.alias("pos"), m.alias("text"), first_location_name(m).alias("name")))
+
+
+def content_locations(phrases: Column, regions: Column) -> Column:
+    """Locations from the phrases of ``place_phrases``, in order. ``regions`` (array<struct<pos, regions>>,
+    or null) holds what the gazetteer knows about phrases without a location name."""
+    event = "array<struct<pos:int,text:string,name:string,regions:array<string>>>"
+    named = F.transform(F.filter(phrases, lambda p: p["name"].isNotNull()),
+                        lambda p: F.struct(p["pos"], p["text"], p["name"], empty_strings())).cast(event)
+    known = F.transform(regions, lambda r: F.struct(r["pos"], F.lit(""), F.lit(None).cast("string"), r["regions"])).cast(event)
     return F.aggregate(
-        resolved,
+        F.array_sort(F.concat(named, F.coalesce(known, F.array().cast(event)))),
         empty_strings(),
         lambda locs, e: F.when(e["name"].isNotNull(), _add_location(locs, e["name"], e["text"])).otherwise(
             F.array_union(locs, e["regions"])
@@ -177,11 +176,6 @@ def content_locations(candidates: Column, gazetteer: Column) -> Column:
     )
 
 
-def content_locations_of(content: Column, subject: Column, gazetteer: Column) -> Column:
-    """Locations from the whole article text: candidates of kept sentences, then the fold."""
-    return content_locations(candidate_texts(content, subject), gazetteer)
-
-
 # Habitats ------------------------------------------------------------------
 
 def normalise_habitat(m: Column) -> Column:

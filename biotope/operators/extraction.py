@@ -1,7 +1,7 @@
 """The processing job as DataFrame operators: classification and entity extraction.
 
-All steps are narrow (no shuffle): a page is classified and extracted inside one
-row, so the job scales with the number of input partitions.
+A page is classified and read inside one row, without a shuffle. Only the short phrases that
+may name a place leave it, to be joined with the gazetteer, which may have any size.
 """
 
 from __future__ import annotations
@@ -12,26 +12,12 @@ from pyspark.sql import functions as F
 from biotope.functions import classify as cl
 from biotope.functions import extract as ex
 from biotope.functions.text import ascii_lower, subject_word
-from biotope.sources.tables import GAZETTEER_INLINE_LIMIT
+from biotope.operators.names import contained_names
+from biotope.sources.tables import checkpointed
 
 ENTITY_COLUMNS = ["page_id", "title", "locations", "habitats", "activity_time"]
 
 
-def check_gazetteer_size(gazetteer: DataFrame, limit: int = GAZETTEER_INLINE_LIMIT) -> int:
-    """The gazetteer is inlined into every task; refuse one above ``limit`` entries."""
-    n = gazetteer.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"gazetteer holds more than {limit} entries; too large to inline")
-    return n
-
-
-def gazetteer_column(gazetteer: DataFrame) -> Column:
-    """The gazetteer as one array<struct<key, region>> value (a scalar subquery, run once)."""
-    return gazetteer.select(
-        F.collect_list(F.struct(ascii_lower(F.col("country")).alias("key"), F.col("region").alias("region")))
-    ).scalar()
-
-
 def classify_pages(articles: DataFrame) -> DataFrame:
     """page_id, gate, extinct_lines, lead_extinct, n_words, is_entity, reason."""
     c = cl.classification(F.col("content"))
@@ -44,13 +30,14 @@ def accepted(articles: DataFrame) -> DataFrame:
     return articles.filter(cl.gate(content)).filter(cl.is_entity(content))
 
 
-def extract(entities: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted articles (page_id, title, content) to entity rows, before the list test.
+def page_facts(entities: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What accepted articles (page_id, title, content) say by themselves: page_id, ``keep``, title,
+    locations (null if the lead names none), phrases, habitats and activity_time.
 
-    The whole-content fallbacks (content locations, counted habitats) sit in the
-    ``otherwise`` branch and run only for pages whose lead gives nothing.
+    The whole-content fallbacks (``phrases`` for locations, counted habitats) run only for
+    pages whose lead gives nothing.
     """
-    content = F.col("content")
+    content, subject = F.col("content"), F.col("subject")
     step = entities.select(
         "page_id",
         *keep,
@@ -59,20 +46,40 @@ def extract(entities: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = (
         subject_word(F.col("title")).alias("subject"),
         ex.lead_locations(ex.lead_for_locations(content)).alias("lead_locs"),
         ex.lead_habitats(ex.lead_for_habitats(content), ex.habitat_section(content)).alias("lead_habs"),
-        gazetteer_column(gazetteer).alias("gz"),
     )
-    subject = F.col("subject")
-    out = step.select(
+    return step.select(
         "page_id",
         *keep,
         "title",
-        F.when(F.size("lead_locs") > 0, F.col("lead_locs"))
-        .otherwise(ex.content_locations_of(content, subject, F.col("gz"))).alias("locations"),
+        F.when(F.size("lead_locs") > 0, F.col("lead_locs")).alias("locations"),
+        F.when(F.size("lead_locs") > 0, None).otherwise(ex.place_phrases(content, subject)).alias("phrases"),
         F.when(F.size("lead_habs") > 0, F.col("lead_habs"))
         .otherwise(ex.fallback_habitats(content)).alias("habitats"),
         ex.activity_time(content, subject).alias("activity_time"),
     )
-    return out
+
+
+def with_places(facts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``facts`` with missing ``locations`` filled from ``phrases``, which are dropped. A phrase without a
+    location name gives the regions of all places of ``gazetteer`` (country, region) inside it.
+
+    The facts are stored once, so that articles are not read again for the join.
+    """
+    rows = checkpointed(facts.withColumn("row", F.monotonically_increasing_id()))
+    phrase = rows.select("row", F.explode("phrases").alias("p")).where("p.name is null")
+    texts = phrase.select(F.struct("row", "p.pos").alias("page_id"), ascii_lower(F.col("p.text")).alias("low"))
+    names = gazetteer.select(ascii_lower(F.col("country")).alias("key"), "region").distinct()
+    per_phrase = contained_names(texts, names).groupBy("page_id").agg(F.collect_set(F.struct("region")).alias("found"))
+    regions = F.array_sort(F.transform("found", lambda r: r["region"]))
+    per_row = (per_phrase.select("page_id.row", F.struct("page_id.pos", regions.alias("regions")).alias("r"))
+               .groupBy("row").agg(F.collect_list("r").alias("regions")))
+    locations = F.coalesce("locations", ex.content_locations(F.col("phrases"), F.col("regions")))
+    return rows.join(per_row, "row", "left").withColumn("locations", locations).drop("row", "phrases", "regions")
+
+
+def extract(entities: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted articles (page_id, title, content) to entity rows, before the list test."""
+    return with_places(page_facts(entities, keep), gazetteer)
 
 
 def useful(entities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from biotope.functions import clean
 from biotope.functions import extract as ex
 from biotope.functions import vocab
 from biotope.functions.text import ascii_lower, subject_word, title_tokens
-from biotope.operators.extraction import check_gazetteer_size, classify_pages, gazetteer_column
+from biotope.operators.extraction import classify_pages, with_places
 from biotope.operators.names import contained_names
 from biotope.sources.revisions import articles, current_revisions
 from biotope.sources.tables import read_table
@@ -133,10 +133,10 @@ def lead_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations from the candidate phrases of each whole article, unknown names through the gazetteer."""
-    gaz = read_table(spark, data_dir, "gazetteer")
-    check_gazetteer_size(gaz)
-    a = _subject_articles(spark, data_dir).withColumn("gz", gazetteer_column(gaz))
-    return a.select("page_id", ex.content_locations_of(F.col("content"), F.col("subject"), F.col("gz")).alias("locations"))
+    phrases = _subject_articles(spark, data_dir).select(
+        "page_id", F.lit(None).cast("array<string>").alias("locations"),
+        ex.place_phrases(F.col("content"), F.col("subject")).alias("phrases"))
+    return with_places(phrases, read_table(spark, data_dir, "gazetteer"))
 
 
 def _place_names(spark: SparkSession, data_dir: str, whole_words: bool) -> DataFrame:

@@ -7,8 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-GAZETTEER_INLINE_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (``<name>.parquet``) of a data folder."""

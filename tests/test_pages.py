@@ -149,3 +149,13 @@ def test_thousands_of_capitalised_words_in_a_row(spark):
     phrases = ex.location_candidates(F.array(F.struct(F.lit(1).alias("seq"), F.col("text").alias("trimmed"))))
     found = spark.createDataFrame([(text,)], "text string").select(phrases.alias("p")).first().p
     assert found[-1].candidate.count("Abc") == 20_000
+
+
+def test_many_place_names_and_a_long_run_of_names(spark):
+    # made up: 120,000 place names, one of them inside another, and 20,000 capitalised words in a row
+    places = spark.range(120_000).select(F.concat(F.lit("Zq"), F.translate(F.lpad("id", 6, "0"), "0123456789", "abcdefghij")).alias("country"), F.lit("north asia").alias("region"))
+    places = places.union(spark.createDataFrame([("Zqaaaaahx", "east europe")], "country string, region string"))
+    texts = [(1, "An owl", EVIDENCE + "The species is found in Zqaaaaahx and nearby lands.\n"),
+             (2, "A fox", EVIDENCE + "The species is found in " + "Abc " * 20_000 + "and in Zqaaaaab.\n")]
+    found = extract_entities(spark.createDataFrame(texts, "page_id long, title string, content string"), places)
+    assert {r["page_id"]: r["locations"] for r in found.collect()} == {1: ["east europe", "north asia"], 2: ["north asia"]}

@@ -1,10 +1,11 @@
 """Plan shape: the rules run inside the JVM (no Python in the data path), extraction
 adds no shuffle, and scans read only the columns a job uses."""
 
-from biotope.operators.extraction import extract_entities
+from biotope.operators.extraction import accepted, extract_entities, page_facts
 from biotope.plans import articles as article_jobs
 from biotope.plans import search as search_jobs
 from biotope.sources.dump import parse_fragments
+from biotope.sources.revisions import current_revisions
 from biotope.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -17,12 +18,20 @@ def _plan(df):
 def test_extraction_runs_in_the_jvm_without_shuffle(spark, sf001):
     wp = read_table(spark, sf001, "wiki_pages")
     arts = wp.select("page_id", "title", wp.text.alias("content"))
-    df = extract_entities(arts, read_table(spark, sf001, "gazetteer"))
-    plan = _plan(df)
+    plan = _plan(page_facts(accepted(arts)))
+    assert "Exchange" not in plan and not any(n in plan for n in PYTHON_NODES)
+
+
+def test_place_names_are_joined_by_equality(spark, sf001):
+    arts = read_table(spark, sf001, "wiki_pages").withColumnRenamed("text", "content")
+    plan = _plan(extract_entities(arts, read_table(spark, sf001, "gazetteer")))
+    assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
     assert not any(n in plan for n in PYTHON_NODES)
-    # the only exchange gathers the size-checked gazetteer for its one-row subquery
-    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
-    assert shuffles and all("SinglePartition" in line for line in shuffles)
+
+
+def test_current_revisions_scan_once(spark, sf001):
+    plan = _plan(current_revisions(read_table(spark, sf001, "wiki_pages")))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_dump_parsing_is_narrow(spark, sf001):
