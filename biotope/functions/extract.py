@@ -220,7 +220,9 @@ def nocturnal_sentence(content: Column, subject: Column) -> Column:
     word = F.when(subject.isNull(), F.lit("")).otherwise(
         F.concat(F.lit("|\\Q"), F.replace(subject, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     )
-    return F.regexp_substr(content, F.concat(F.lit(vocab.NOCTURNAL_HEAD), word, F.lit(vocab.NOCTURNAL_TAIL)))
+    # the pattern differs from page to page and is compiled for each, so only pages with the word get that far
+    return F.when(content.rlike("(?i)" + vocab.NOCTURNAL), F.regexp_substr(
+        content, F.concat(F.lit(vocab.NOCTURNAL_HEAD), word, F.lit(vocab.NOCTURNAL_TAIL))))
 
 
 def activity_time(content: Column, subject: Column) -> Column:
