@@ -24,8 +24,11 @@ SIMILARITY = 0.8
 REGISTERS = 256
 #: Registers of a band; 36 bands miss a pair of similarity 0.8 once in 5,000 times.
 BAND = 7
-#: Texts of a bucket up to which all of them are compared, if its hub leaves several groups.
+#: Texts of a bucket up to which those in different groups are compared as pairs; in larger ones
+#: they are compared block by block.
 SMALL_BUCKET = 40
+#: Texts of a large bucket that one task holds while the bucket's other texts pass by.
+BLOCK_TEXTS = 32
 #: Texts compared with one hub by one task.
 HUB_TEXTS = 2_000
 
@@ -131,6 +134,75 @@ def _verified(batches):
         yield batch.select(["hub", "node"]).take(pa.array(kept, pa.int64()))
 
 
+def _similar(own: tuple[np.ndarray, np.ndarray], values: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Which of many sets (none empty, laid end to end) are similar enough to ``own``. Equal weights
+    give the plain Jaccard similarity; other sets are compared one by one if their common share,
+    which the similarity never exceeds, allows it."""
+    at = np.minimum(np.searchsorted(own[0], values), len(own[0]) - 1)
+    same = own[0][at] == values
+    starts, sizes = edges[:-1], np.diff(edges)
+    shared = np.add.reduceat(same.astype(np.int64), starts)
+    found = shared >= SIMILARITY * (len(own[0]) + sizes - shared)
+    uneven = np.maximum.reduceat(weights, starts) > 1 if own[1].max() == 1 else np.ones(len(sizes), bool)
+    if uneven.any():
+        totals = np.add.reduceat(weights.astype(np.float64), starts)
+        common = np.where(same, np.minimum(own[1][at] / own[1].sum(dtype=np.float64), weights / np.repeat(totals, sizes)), 0)
+        close = np.add.reduceat(common, starts) >= SIMILARITY - 1e-9
+        found[uneven] = False
+        for i in np.flatnonzero(uneven & close):
+            part = slice(edges[i], edges[i + 1])
+            found[i] = similarity(own, (values[part], weights[part])) >= SIMILARITY
+    return found
+
+
+def _linked_blocks(batches):
+    """Compare the texts that a block holds, which come first, with all texts of its bucket."""
+    block, held = None, []
+    for batch in batches:
+        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u2")
+        edges = np.append(0, np.cumsum(sizes))
+        buckets, blocks, nodes, roots, is_held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "block", "node", "root", "held"))
+        changes = np.flatnonzero((np.diff(buckets) != 0) | (np.diff(blocks) != 0)) + 1
+        hubs, linked = [], []
+        for low, high in zip(np.append(0, changes), np.append(changes, len(nodes))):
+            if (buckets[low], blocks[low]) != block:
+                block, held = (buckets[low], blocks[low]), []
+            for i in low + np.flatnonzero(is_held[low:high]):
+                held.append((nodes[i], roots[i], (values[edges[i]:edges[i + 1]].copy(), weights[edges[i]:edges[i + 1]].copy())))
+            part = slice(edges[low], edges[high])
+            for node, root, own in held:
+                found = _similar(own, values[part], weights[part], edges[low:high + 1] - edges[low]) & (roots[low:high] != root)
+                # One link to each other group is enough.
+                _, first = np.unique(roots[low:high][found], return_index=True)
+                others = nodes[low:high][found][first]
+                hubs += [node] * len(others)
+                linked += others.tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(linked, pa.int64())], ["hub", "node"])
+
+
+def shingle_sets(texts: DataFrame, firsts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, shingles, weights`` of the distinct ``nodes``, each read from one document."""
+    wanted = nodes.distinct().join(firsts, "node").withColumnRenamed("first", "id")
+    return texts.join(wanted, ["node", "id"], "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary, weights binary")
+
+
+def links_in_large_buckets(texts: DataFrame, firsts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Links ``hub, node`` between different groups of the same bucket. ``grouped`` has ``bucket, node, root``.
+
+    Texts outside a bucket's largest group are cut into blocks; each block meets every text of the
+    bucket once. So all pairs across groups are compared, none within the largest, and a task
+    holds one block only.
+    """
+    counts = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    main = counts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
+                                        F.ceil((F.sum("n") - F.max("n")) / BLOCK_TEXTS).alias("blocks"))
+    placed = (grouped.join(main, "bucket").withColumn("own", F.when(F.col("root") != F.col("main"), F.pmod(F.xxhash64("node"), "blocks")))
+              .select("bucket", "node", "root", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+              .withColumn("held", F.coalesce(F.col("own") == F.col("block"), F.lit(False))).drop("own"))
+    return (placed.join(shingle_sets(texts, firsts, grouped.select("node")), "node").repartition("bucket", "block")
+            .sortWithinPartitions("bucket", "block", F.desc("held")).mapInArrow(_linked_blocks, "hub long, node long"))
+
+
 def verified_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (hub, node) that are similar enough. ``firsts`` names the document whose
     text is read for a node. A hub's shingles go once to each task that
@@ -140,9 +212,7 @@ def verified_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> Dat
     placed = pairs.join(sizes, "hub").select("hub", F.pmod("node", "tasks").alias("task"), "node")
     hubs = sizes.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.col("hub").alias("node"))
     roles = placed.withColumn("is_hub", F.lit(False)).union(hubs.withColumn("is_hub", F.lit(True)))
-    wanted = roles.select("node").distinct().join(firsts, "node").withColumnRenamed("first", "id")
-    sets = texts.join(wanted, ["node", "id"], "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary, weights binary")
-    return (roles.join(sets, "node").repartition("hub", "task").sortWithinPartitions("hub", "task", F.desc("is_hub"))
+    return (roles.join(shingle_sets(texts, firsts, roles.select("node")), "node").repartition("hub", "task").sortWithinPartitions("hub", "task", F.desc("is_hub"))
             .mapInArrow(_verified, "hub long, node long"))
 
 
@@ -174,10 +244,8 @@ def linked_texts(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     and ``firsts`` the smallest id of each node.
 
     In each bucket of a band every text is first compared with one hub, the text that shares most
-    buckets, so a group of thousands of copies costs one comparison a copy. What a small bucket then
-    still holds in different groups is compared across the groups. Two texts that are close to each
-    other but not to the hub of a large bucket share changes that the hub lacks; registers won by
-    those put them into small buckets together.
+    buckets, so a group of thousands of copies costs one comparison a copy. What a bucket then still
+    holds in different groups is compared across the groups, whatever the bucket's size.
     """
     bands = texts.select("node", "text").mapInArrow(_bands, "node long, bands array<long>")
     members = bands.select("node", F.explode("bands").alias("bucket")).distinct()
@@ -190,13 +258,14 @@ def linked_texts(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     groups = components(links)
     grouped = members.select("bucket", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_buckets = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(
-        (F.col("low") < F.col("high")) & F.col("n").between(3, SMALL_BUCKET))
-    rest = checkpointed(grouped.join(open_buckets.select("bucket"), "bucket"))
+        (F.col("low") < F.col("high")) & (F.col("n") > 2))
+    unsettled = checkpointed(grouped.join(open_buckets.select("bucket", (F.col("n") > SMALL_BUCKET).alias("large")), "bucket"))
+    rest = unsettled.where("not large").drop("large")
     other = rest.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     across = rest.join(other, "bucket").where("root <> hub_root and node > hub").select("hub", "node").distinct()
     done = tried.union(tried.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
     more = verified_pairs(texts, firsts, across.join(done, ["hub", "node"], "left_anti"))
-    return components(links.union(more))
+    return components(links.union(more).union(links_in_large_buckets(texts, firsts, unsettled.where("large").drop("large"))))
 
 
 def _rows(docs: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from documents import odd_texts, table, words
 
 from biotope.llm.contamination import contamination, drop_contaminated
 from biotope.llm.language_id import keep_known_languages, language_report
 from biotope.llm.mixture import mix_sources, plan_mixture, shard_blocks
-from biotope.llm.near_duplicates import drop_near_duplicates, similarity, text_classes, _rows
+from biotope.llm.near_duplicates import components, drop_near_duplicates, links_in_large_buckets, shingle_sets, similarity, text_classes, _rows
 from biotope.llm.rows import keyed
 from biotope.llm.url_filter import listed_captures
 from biotope.llm.vector_search import nearest_vectors
@@ -55,6 +56,37 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(first.values())
 
 
+def test_large_bucket_keeps_every_link(spark):
+    """Texts of one bucket that drift away from each other step by step, some with repeated passages."""
+    rng = random.Random(18)
+    text, texts = words(rng, 150), []
+    for i in range(110):
+        text = list(text)
+        for _ in range(rng.choice([1, 2, 3, 9])):
+            text[rng.randrange(len(text))] = "step" + str(rng.random())
+        texts.append(" ".join(text + text[:20] * (i // 40)))
+    rows = _rows(table(spark, texts))
+    nodes = {r.node: r.doc_id for r in rows.collect()}
+    firsts = rows.select("node", F.col("id").alias("first"))
+    sets = {nodes[r.node]: (np.frombuffer(r.shingles, "<u8"), np.frombuffer(r.weights, "<u2"))
+            for r in shingle_sets(rows, firsts, rows.select("node")).collect()}
+    root = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if root[a] != root[b] and similarity(sets[a], sets[b]) >= 0.8:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = {i: new if r == old else r for i, r in root.items()}
+    grouped = rows.select(F.lit(1).cast("long").alias("bucket"), "node", F.col("node").alias("root"))
+    got = defaultdict(set)
+    for r in components(links_in_large_buckets(rows, firsts, grouped)).collect():
+        got[r.root].add(nodes[r.node])
+    want = defaultdict(set)
+    for i, r in root.items():
+        want[r].add(i)
+    assert 3 < len(want) < 100
+    assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
+
+
 def test_contamination(spark):
     rng = random.Random(9)
     items = [words(rng, n) for n in (30, 14, 13, 5, 1)] + [["the"] * 20]
