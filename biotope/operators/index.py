@@ -15,11 +15,11 @@ def build_title_index(entities: DataFrame, id_col: str = "page_id", title_col: s
     return toks.groupBy("token", "doc_id").agg(F.count(F.lit(1)).cast("int").alias("tf")).select("token", "doc_id", "tf")
 
 
-def write_title_index(index: DataFrame, path: str, files: int | None = None) -> None:
-    """Store the index range-partitioned and sorted by token, so Parquet min/max
+def laid_out_by_token(index: DataFrame, files: int | None = None) -> DataFrame:
+    """The index range-partitioned and sorted by token: stored so, Parquet min/max
     statistics let a lookup by token skip files and row groups."""
     n = files or max(1, index.sparkSession.sparkContext.defaultParallelism)
-    index.repartitionByRange(n, "token").sortWithinPartitions("token", "doc_id").write.mode("errorifexists").parquet(path)
+    return index.repartitionByRange(n, "token").sortWithinPartitions("token", "doc_id")
 
 
 def doc_frequency(index: DataFrame) -> DataFrame:

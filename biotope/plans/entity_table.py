@@ -78,6 +78,48 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "extracted_at", "revision_ts", F.coalesce("edits", F.lit(0)).cast("bigint").alias("edits"))
 
 
+def extraction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations and habitats that a new extraction gains or loses against the stored entity list,
+    to review changed rules before their result replaces the list, which stays as it is.
+
+    ``edited`` tells page edits from rule changes: whether the page has a revision newer than
+    its stored row; null for pages that the list lacks. Order and repeats inside a list do not count.
+    """
+    revisions, stored = read_table(spark, data_dir, "wiki_pages"), _entities(spark, data_dir)
+    fresh = extract_entities(articles(current_revisions(revisions)), read_table(spark, data_dir, "gazetteer"))
+
+    def values(entities: DataFrame, run: str) -> DataFrame:
+        lists = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("list"))
+                          for kind, column in (("location", "locations"), ("habitat", "habitats"))])
+        return (entities.select("page_id", F.inline(lists)).select("page_id", "kind", F.explode("list").alias("value"), F.lit(run).alias("run"))
+                .where(F.col("value").isNotNull()))
+
+    runs = values(stored, "lost").union(values(fresh, "gained")).groupBy("page_id", "kind", "value").agg(
+        F.min("run").alias("change"), F.max("run").alias("other")).where(F.col("change") == F.col("other")).drop("other")
+    latest = current_revisions(revisions, fields=["revision_ts"])
+    edited = (stored.groupBy("page_id").agg(F.max("extracted_at").alias("extracted_at")).join(latest, "page_id", "left")
+              .select("page_id", F.coalesce(F.col("revision_ts") > F.col("extracted_at"), F.lit(False)).alias("edited")))
+    return runs.join(edited, "page_id", "left").select("page_id", "kind", "value", "change", "edited")
+
+
+def hot_page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions and distinct contributors per page and UTC month, and the page's share of all
+    revisions of the month, to spot edit wars and pages that dominate the revision stream.
+
+    Repeated deliveries count once. A contributor is known by name, else by address, else by id.
+    """
+    utc = F.to_utc_timestamp("revision_ts", spark.conf.get("spark.sql.session.timeZone"))
+    who = F.coalesce(F.concat(F.lit("name "), F.col("contributor_name")), F.concat(F.lit("ip "), F.col("contributor_ip")),
+                     F.concat(F.lit("id "), F.col("contributor_id").cast("string")))
+    counts = (read_table(spark, data_dir, "wiki_pages").where(F.col("revision_ts").isNotNull())
+              .select("page_id", F.trunc(utc, "month").alias("month"), "revision_id", who.alias("who"))
+              .groupBy("page_id", "month").agg(F.count_distinct("revision_id").alias("revisions"), F.count_distinct("who").alias("contributors")))
+    months = counts.groupBy("month").agg(F.sum("revisions").alias("total"))
+    # One row per calendar month, however many pages there are.
+    return counts.join(F.broadcast(months), "month").select(
+        "page_id", "month", "revisions", "contributors", (F.col("revisions") / F.col("total")).alias("share"))
+
+
 def orphan_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored entities whose page is no longer an article, with the reason."""
     wp = read_table(spark, data_dir, "wiki_pages").withColumn("no_text", F.col("text").isNull())

@@ -7,55 +7,62 @@ from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
 from biotope.operators.cards import entity_card
-from biotope.operators.index import build_title_index, doc_frequency, posting_lists, write_title_index
+from biotope.operators.index import build_title_index, doc_frequency, laid_out_by_token, posting_lists
 from biotope.operators.search import picks, request_status, request_tokens, search
 from biotope.sources.report import report
-from biotope.sources.tables import read_table, run_dir
+from biotope.sources.tables import lasting_dir, read_table, table_state
+from biotope.sources.versioned import current_version, write_versioned
 
 PAGE_SIZE = 5
 
 
-def stored_index(spark: SparkSession, entities: DataFrame) -> DataFrame:
-    """Build the index once, store it laid out by token, and read it back for lookups."""
-    folder = run_dir(spark, "title_index")
-    write_title_index(build_title_index(entities), folder + "/index")
-    index = spark.read.parquet(folder + "/index")
-    report(spark, folder, "build_title_index", {"postings": index.count()})
-    return index
-
-
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "species_list")
 
 
+def _index_table(spark: SparkSession, data_dir: str) -> str:
+    """Where the title index of the entity list, as its files are now, is stored."""
+    return lasting_dir(spark, data_dir, "title_index/" + table_state(spark, data_dir, "species_list"))
+
+
+def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored title index of the entity list. All searches read it; it is built by the first of
+    them, and again only when the entity list has changed."""
+    path = current_version(spark, _index_table(spark, data_dir))
+    return spark.read.parquet(path) if path else build_title_index_job(spark, data_dir)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_tokens(read_table(spark, data_dir, "title_searches"))
 
 
 def build_title_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the title index of the stored entities."""
-    return stored_index(spark, _entities(spark, data_dir))
+    """Build the title index of the stored entities and store it, laid out by token, for all searches."""
+    table = _index_table(spark, data_dir)
+    index = spark.read.parquet(write_versioned(laid_out_by_token(build_title_index(_entities(spark, data_dir))), table))
+    report(spark, table, "build_title_index", {"postings": index.count()})
+    return index
 
 
 def index_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and occurrences of every indexed title word."""
-    return doc_frequency(build_title_index(_entities(spark, data_dir)))
+    return doc_frequency(stored_index(spark, data_dir))
 
 
 def posting_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting list of every indexed title word."""
-    return posting_lists(build_title_index(_entities(spark, data_dir)))
+    return posting_lists(stored_index(spark, data_dir))
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All search requests answered at once by boolean-AND search over the stored index."""
-    index = stored_index(spark, _entities(spark, data_dir))
+    index = stored_index(spark, data_dir)
     return search(index, _requests(spark, data_dir))
 
 
 def search_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: its tokens, unknown words, match count and outcome."""
-    index = build_title_index(_entities(spark, data_dir))
+    index = stored_index(spark, data_dir)
     req = _requests(spark, data_dir)
     return request_status(index, req, search(index, req))
 
@@ -63,7 +70,7 @@ def search_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_result_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result page (five numbered cards) of every search request."""
     ents = _entities(spark, data_dir)
-    hits = search(build_title_index(ents), _requests(spark, data_dir)).filter(F.col("rank") <= PAGE_SIZE)
+    hits = search(stored_index(spark, data_dir), _requests(spark, data_dir)).filter(F.col("rank") <= PAGE_SIZE)
     cards = ents.select(F.col("page_id").alias("doc_id"),
                         entity_card(F.col("title"), F.col("locations"), F.col("habitats"), F.col("activity_time"))
                         .alias("card"))
@@ -80,14 +87,14 @@ def search_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity each user picked by result number."""
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
-    return picks(search(build_title_index(ents), req), req, ents)
+    return picks(search(stored_index(spark, data_dir), req), req, ents)
 
 
 def title_self_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct title as a request: the batch-search load of the service."""
     ents = _entities(spark, data_dir)
     titles = ents.select(F.col("title").alias("query_id")).distinct()
-    hits = search(build_title_index(ents), titles.select("query_id", query_tokens(F.col("query_id")).alias("tokens")))
+    hits = search(stored_index(spark, data_dir), titles.select("query_id", query_tokens(F.col("query_id")).alias("tokens")))
     agg = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("hits"), F.max("multiplicity").alias("max_multiplicity"))
     out = titles.join(agg, "query_id", "left").withColumnRenamed("query_id", "title")
     return out.select("title", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
@@ -98,7 +105,7 @@ def search_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search outcomes and picks per user session."""
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
-    index = build_title_index(ents)
+    index = stored_index(spark, data_dir)
     hits = search(index, req)
     status = request_status(index, req, hits).select("query_id", "status")
     picked = picks(hits, req, ents).select("query_id", F.lit(1).alias("picked"))
@@ -120,7 +127,7 @@ def unknown_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request words that no entity title contains, with the number of requests and of
     sessions that used them, to guide title normalisation. A word counts once per
     request; the known words are the distinct tokens of the title index."""
-    known = build_title_index(_entities(spark, data_dir)).select(F.col("token").alias("word")).distinct()
+    known = stored_index(spark, data_dir).select(F.col("token").alias("word")).distinct()
     req = _requests(spark, data_dir)
     words = req.select("session_id", F.explode(F.array_distinct("tokens")).alias("word"))
     unknown = words.join(known, "word", "left_anti")

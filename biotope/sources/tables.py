@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +37,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a stored table that belongs to a data folder. It is the same in every run and
+    session that uses the same ``spark.checkpoint.dir``, so each run replaces the table of the one before."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or workspace(spark)
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/tables/{key}/{name}"
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes whenever the files of a table do (paths, sizes or times)."""
+    files = read_table(spark, data_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{n} {total}".encode()).hexdigest()[:16]
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path, through the session's configuration."""
     jvm = spark._jvm

@@ -1,8 +1,4 @@
-"""Posting-list intersection and page cleaning on DataFrames.
-
-Posting lists become titles: token t_i is in the title of entity d when d is in list
-i; searching all tokens at once must return the intersection of the lists.
-"""
+"""Search for several words at once, and cleaning of page text, on small hand-written rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,47 +7,39 @@ from biotope.functions.clean import clear_content
 from biotope.operators.index import build_title_index
 from biotope.operators.search import request_status, request_tokens, search
 
-
-def _index_from_lists(spark, lists):
-    docs = sorted({d for lst in lists if lst for d in lst})
-    titles = [(d, " ".join(f"t{i}" for i, lst in enumerate(lists) if lst and d in lst)) for d in docs]
-    entities = spark.createDataFrame(titles, "page_id long, title string")
-    return build_title_index(entities)
+TITLES = [(11, "striped marsh hen"), (12, "Marsh hen"), (20, "striped heron"), (31, "hen harrier of the marsh"), (40, "marsh marsh frog")]
 
 
-@pytest.mark.parametrize("lists, expected", [
-    ([[0, 1, 2], [1, 2, 3]], [1, 2]),
-    ([[1, 2, 3], [0, 2, 3, 4]], [2, 3]),
-    ([[0, 1, 2], [1, 2, 3], [2, 3, 4]], [2]),
-    ([[0, 1, 2], [1, 2, 3], [3, 4, 5]], []),
+@pytest.mark.parametrize("query, expected", [
+    ("marsh", [(11, 1), (12, 1), (31, 1), (40, 2)]),
+    ("hen MARSH", [(11, 1), (12, 1), (31, 1)]),
+    ("marsh hen striped", [(11, 1)]),
+    ("heron frog", []),
+    ("hen hen", [(11, 1), (12, 1), (31, 1)]),
 ])
-def test_intersection_of_posting_lists(spark, lists, expected):
-    index = _index_from_lists(spark, lists)
-    query = " ".join(f"t{i}" for i in range(len(lists)))
+def test_all_words_must_match(spark, query, expected):
+    index = build_title_index(spark.createDataFrame(TITLES, "page_id long, title string"))
     requests = request_tokens(spark.createDataFrame([(1, query)], "query_id long, query string"))
     hits = search(index, requests).orderBy("rank").collect()
-    assert [h["doc_id"] for h in hits] == expected
-    assert all(h["total"] == len(expected) for h in hits)
+    assert [(h.doc_id, h.multiplicity) for h in hits] == expected
+    assert [(h.rank, h.total) for h in hits] == [(i + 1, len(expected)) for i in range(len(expected))]
 
 
-def test_unknown_token_gives_no_rows(spark):
-    index = _index_from_lists(spark, [[], [0, 1]])
-    requests = request_tokens(spark.createDataFrame([(1, "t0 t1")], "query_id long, query string"))
-    hits = search(index, requests)
-    assert hits.count() == 0
-    status = request_status(index, requests, hits).first()
-    assert status["unknown_tokens"] == ["t0"]
-    assert status["status"] == "unknown_token"
+def test_unknown_word_is_reported(spark):
+    index = build_title_index(spark.createDataFrame(TITLES, "page_id long, title string"))
+    requests = request_tokens(spark.createDataFrame([(1, "marsh unicorn")], "query_id long, query string"))
+    status = request_status(index, requests, search(index, requests)).first()
+    assert (status.status, status.total, status.unknown_tokens) == ("unknown_token", 0, ["unicorn"])
 
 
-def test_cleaning_leaves_only_the_article_words(spark):
-    page = ('<page>\n<title>T</title>\n<revision><text bytes="10" xml:space="preserve">CLEARED'
-            '&lt;ref&gt;a&lt;/ref&gt; CONTENT<ref>b</ref>[[File:x.png|thumb]]\n</text>\n</revision>\n</page>')
+def test_cleaning_strips_envelope_references_and_file_links(spark):
+    page = ('<page>\n<title>Frog</title>\n<revision><text bytes="99" xml:space="preserve">Frogs'
+            '&lt;ref&gt;Pond book&lt;/ref&gt; sleep<ref>p. 4</ref>[[File:frog.jpg|left]]\n</text>\n</revision>\n</page>')
     df = spark.createDataFrame([(page,)], "xml string")
-    assert df.select(clear_content(F.col("xml"))).first()[0] == "CLEARED CONTENT"
+    assert df.select(clear_content(F.col("xml"))).first()[0] == "Frogs sleep"
 
 
 def test_cleaning_keeps_references_with_attributes_and_crlf_file_links(spark):
-    text = 'a<ref name="x">b</ref>c\n[[File:y.png]]\r\nd'
+    text = 'Newts<ref name="pond">p. 5</ref> hide\n[[File:newt.jpg]]\r\nin mud'
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(clear_content(F.col("t"))).first()[0] == text
