@@ -21,6 +21,8 @@ from biotope.sources.tables import checkpointed, read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: What a sum of shares may lose to rounding.
+ROUNDING = 1e-9
 REGISTERS = 256
 #: Registers of a band; 36 bands miss a pair of similarity 0.8 once in 5,000 times.
 BAND = 7
@@ -129,15 +131,15 @@ def _verified(batches):
             own = values[low:high], weights[low:high]
             if is_hub:
                 hub = own
-            elif similarity(hub, own) >= SIMILARITY:
+            elif _similar(hub, *own, np.array([0, high - low]))[0]:
                 kept.append(i)
         yield batch.select(["hub", "node"]).take(pa.array(kept, pa.int64()))
 
 
 def _similar(own: tuple[np.ndarray, np.ndarray], values: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Which of many sets (none empty, laid end to end) are similar enough to ``own``. Equal weights
-    give the plain Jaccard similarity; other sets are compared one by one if their common share,
-    which the similarity never exceeds, allows it."""
+    give the plain Jaccard similarity, compared by whole numbers; other sets are compared one by one
+    if their common share, which the similarity never exceeds, allows it."""
     at = np.minimum(np.searchsorted(own[0], values), len(own[0]) - 1)
     same = own[0][at] == values
     starts, sizes = edges[:-1], np.diff(edges)
@@ -147,11 +149,11 @@ def _similar(own: tuple[np.ndarray, np.ndarray], values: np.ndarray, weights: np
     if uneven.any():
         totals = np.add.reduceat(weights.astype(np.float64), starts)
         common = np.where(same, np.minimum(own[1][at] / own[1].sum(dtype=np.float64), weights / np.repeat(totals, sizes)), 0)
-        close = np.add.reduceat(common, starts) >= SIMILARITY - 1e-9
+        close = np.add.reduceat(common, starts) >= SIMILARITY - ROUNDING
         found[uneven] = False
         for i in np.flatnonzero(uneven & close):
             part = slice(edges[i], edges[i + 1])
-            found[i] = similarity(own, (values[part], weights[part])) >= SIMILARITY
+            found[i] = similarity(own, (values[part], weights[part])) >= SIMILARITY - ROUNDING
     return found
 
 

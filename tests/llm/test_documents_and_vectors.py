@@ -13,7 +13,7 @@ from documents import odd_texts, table, words
 from biotope.llm.contamination import contamination, drop_contaminated
 from biotope.llm.language_id import keep_known_languages, language_report
 from biotope.llm.mixture import mix_sources, plan_mixture, shard_blocks
-from biotope.llm.near_duplicates import components, drop_near_duplicates, links_in_large_buckets, shingle_sets, similarity, text_classes, _rows
+from biotope.llm.near_duplicates import components, drop_near_duplicates, links_in_large_buckets, shingle_sets, similarity, text_classes, verified_pairs, _rows, _similar
 from biotope.llm.rows import keyed
 from biotope.llm.url_filter import listed_captures
 from biotope.llm.vector_search import nearest_vectors
@@ -56,6 +56,22 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(first.values())
 
 
+def test_texts_at_the_threshold_are_near_duplicates(spark):
+    """Two changed words, far apart, leave 80 of 100 shingles shared: a similarity of exactly 0.8.
+    Weights that are all doubled don't change it."""
+    rng = random.Random(19)
+    base = [f"{w}{i}" for i, w in enumerate(words(rng, 94))]
+    near = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(base)]
+    far = [f"other{i}" if i in (15, 45, 75) else w for i, w in enumerate(base)]
+    rows = _rows(table(spark, [" ".join(x) for x in (base, near, far)]))
+    nodes = {r.doc_id: r.node for r in rows.collect()}
+    pairs = spark.createDataFrame([(nodes[0], nodes[1]), (nodes[0], nodes[2])], "hub long, node long")
+    found = verified_pairs(rows, rows.select("node", F.col("id").alias("first")), pairs).collect()
+    assert [tuple(r) for r in found] == [(nodes[0], nodes[1])]
+    a, b, twice = np.arange(90, dtype=np.uint64), np.arange(10, 100, dtype=np.uint64), np.full(90, 2, np.uint16)
+    assert _similar((a, twice), b, twice, np.array([0, 90]))[0]
+
+
 def test_large_bucket_keeps_every_link(spark):
     """Texts of one bucket that drift away from each other step by step, some with repeated passages."""
     rng = random.Random(18)
