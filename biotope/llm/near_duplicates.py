@@ -116,7 +116,7 @@ def _shingle_sets(batches):
         text, shingle, weight = shingles(batch.column("text"))
         edges = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         sets = [pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((edges * v.itemsize).tobytes()), pa.py_buffer(v.tobytes())])
-                for v in ((shingle >> np.uint64(24)).astype("<u8"), np.minimum(weight, 2**16 - 1).astype("<u2"))]
+                for v in ((shingle >> np.uint64(24)).astype("<u8"), weight.astype("<u4"))]
         yield pa.RecordBatch.from_arrays([batch.column("node"), *sets], ["node", "shingles", "weights"])
 
 
@@ -124,7 +124,7 @@ def _verified(batches):
     """Compare each text with the hub whose row comes before it."""
     hub = None
     for batch in batches:
-        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u2")
+        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u4")
         edges = np.append(0, np.cumsum(sizes))
         kept = []
         for i, (is_hub, low, high) in enumerate(zip(batch.column("is_hub").to_pylist(), edges, edges[1:])):
@@ -161,7 +161,7 @@ def _linked_blocks(batches):
     """Compare the texts that a block holds, which come first, with all texts of its bucket."""
     block, held = None, []
     for batch in batches:
-        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u2")
+        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u4")
         edges = np.append(0, np.cumsum(sizes))
         buckets, blocks, nodes, roots, is_held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "block", "node", "root", "held"))
         changes = np.flatnonzero((np.diff(buckets) != 0) | (np.diff(blocks) != 0)) + 1

@@ -72,6 +72,12 @@ def test_texts_at_the_threshold_are_near_duplicates(spark):
     assert _similar((a, twice), b, twice, np.array([0, 90]))[0]
 
 
+def test_shingles_are_counted_in_full(spark):
+    rows = _rows(table(spark, ["again " * 70_000]))
+    sets = shingle_sets(rows, rows.select("node", F.col("id").alias("first")), rows.select("node")).collect()
+    assert [np.frombuffer(r.weights, "<u4").tolist() for r in sets] == [[69_996]]
+
+
 def test_large_bucket_keeps_every_link(spark):
     """Texts of one bucket that drift away from each other step by step, some with repeated passages."""
     rng = random.Random(18)
@@ -84,7 +90,7 @@ def test_large_bucket_keeps_every_link(spark):
     rows = _rows(table(spark, texts))
     nodes = {r.node: r.doc_id for r in rows.collect()}
     firsts = rows.select("node", F.col("id").alias("first"))
-    sets = {nodes[r.node]: (np.frombuffer(r.shingles, "<u8"), np.frombuffer(r.weights, "<u2"))
+    sets = {nodes[r.node]: (np.frombuffer(r.shingles, "<u8"), np.frombuffer(r.weights, "<u4"))
             for r in shingle_sets(rows, firsts, rows.select("node")).collect()}
     root = {i: i for i in sets}
     for a in sets:
