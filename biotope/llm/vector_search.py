@@ -39,8 +39,13 @@ class Forest:
     def label(self, vectors: np.ndarray, tree: int) -> np.ndarray:
         return np.packbits(vectors @ self.planes[tree] > 0, axis=1).view(">u8").astype(np.uint64).ravel()
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """For each query the places of all vectors that share the prefix at which its ascent ends."""
+    def candidates(self, queries: np.ndarray, enough: float, fewest: int):
+        """For each query the places of all vectors that share the prefix at which its ascent ends.
+
+        It ends when ``enough`` entries are met in all trees and ``fewest`` vectors in one of them, or
+        with the whole block. The query itself and its copies, which every tree has beside it, count
+        as entries only if they alone are ``fewest``.
+        """
         labels = [self.label(queries, t) for t in range(len(self.order))]
         low, high = (np.zeros((len(labels), len(queries)), np.int64) for _ in range(2))
         rising = np.arange(len(queries))
@@ -49,7 +54,10 @@ class Forest:
             for t, own in enumerate(labels):
                 low[t, rising] = np.searchsorted(self.sorted[t], own[rising] & ~rest, "left")
                 high[t, rising] = np.searchsorted(self.sorted[t], own[rising] | rest, "right")
-            rising = rising[(high - low)[:, rising].sum(axis=0) < enough]
+            met = (high - low)[:, rising]
+            if bits == BITS:
+                wanted = enough + np.where(met.max(axis=0) < fewest, met.sum(axis=0), 0)
+            rising = rising[(met.sum(axis=0) < wanted[rising]) | (met.max(axis=0) < fewest)]
             if not len(rising):
                 break
         for q in range(len(queries)):
@@ -67,10 +75,13 @@ def _search(k: int):
             base, wanted = (np.array(t["embedding"].to_pylist(), np.float64) for t in (vectors, queries))
             size, wanted_size = np.sqrt((base * base).sum(axis=1)), np.sqrt((wanted * wanted).sum(axis=1))
             forest = Forest(base)
-            for q, near in enumerate(forest.candidates(wanted, max(ENTRIES * len(ids), k + 1))):
+            # So many vectors always belong to k ids besides the query's own.
+            fewest = k * int(np.unique(ids, return_counts=True)[1].max()) + 1
+            for q, near in enumerate(forest.candidates(wanted, ENTRIES * len(ids), fewest)):
                 near = near[ids[near] != asked[q]]
                 score = (base[near] * wanted[q]).sum(axis=1) / (size[near] * wanted_size[q])
-                best = np.lexsort((ids[near], -score))[:k]
+                best = np.lexsort((ids[near], -score))
+                best = best[np.sort(np.unique(ids[near[best]], return_index=True)[1])[:k]]
                 out["query_id"] += [asked[q]] * len(best)
                 out["vec_id"] += ids[near[best]].tolist()
                 out["score"] += score[best].tolist()

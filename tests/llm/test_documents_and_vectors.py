@@ -220,6 +220,24 @@ def test_nearest_vectors(spark):
     assert [v for v, _ in got[50]] == [2001, 2002, 2003, 2004, 2005]
 
 
+def test_nearest_vectors_of_small_groups(spark):
+    """Vectors of a rare length find k neighbours, or all there are; also beside copies and ids with many vectors."""
+    rng = np.random.default_rng(13)
+    sizes = {3: 2, 4: 5, 5: 6, 6: 12, 7: 20, 8: 60}
+    rows = [(100 * d + i, rng.standard_normal(d).tolist()) for d, n in sizes.items() for i in range(n)]
+    last = rows[-1][1]
+    rows += [(890 + i, last) for i in range(3)] + [(899, [x + 0.001 * i for x in last]) for i in range(9)]
+    table_ = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest_vectors(table_, table_).collect():
+        got[r.query_id].append(r.vec_id)
+    ids = defaultdict(set)
+    for i, v in rows:
+        ids[len(v)].add(i)
+    for i, v in rows:
+        assert len(set(got[i])) == len(got[i]) == min(5, len(ids[len(v)]) - 1)
+
+
 def test_url_lists(spark):
     day = lambda d: datetime.datetime(2024, 1, d)
     entries = spark.createDataFrame([
