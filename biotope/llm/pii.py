@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context scores them.
 
 Kinds: ``email``, ``ip`` (parts up to 255), ``card`` (16 to 19 digits with a valid Luhn sum),
-``phone`` (8 to 15 digits after a plus sign) and ``iban`` (valid modulo 97). Texts stay in the
+``phone`` (8 to 15 digits after a plus sign) and ``iban`` (its country's length, valid modulo 97). Texts stay in the
 task that reads them; only spans leave it.
 """
 
@@ -24,7 +24,15 @@ LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN = re.compile(r"\b([A-Z]{2})[0-9]{2}")
+#: Characters of an account number by country code.
+IBAN_SIZES = {code: size for size, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
+#: What follows the check digits in a number of each size.
+IBAN_REST = {size: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}\b") for size in range(34, 14, -1)}
 #: Words that, shortly before a span, make its kind more likely.
 CONTEXT = {
     "email": ("mail", "contact", "write to", "kontakt", "correo", "courriel"),
@@ -65,6 +73,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with valid check digits, of the length that their country prescribes or, for
+    other codes, the greatest that is valid. Where there is none, the search goes on right after the
+    supposed check digits, as a number may begin there."""
+    head = IBAN.search(text)
+    while head:
+        end = head.end()
+        sizes = [IBAN_SIZES[head[1]]] if head[1] in IBAN_SIZES else IBAN_REST
+        for rest in filter(None, (IBAN_REST[size].match(text, end) for size in sizes)):
+            if mod97((head[0] + rest[0]).replace(" ", "")):
+                end = rest.end()
+                yield head.start(), end
+                break
+        head = IBAN.search(text, end)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -77,7 +101,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16
               and 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     spans += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    spans += [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    spans += [("iban", *s) for s in _accounts(text)]
     return spans
 
 

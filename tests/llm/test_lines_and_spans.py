@@ -63,6 +63,16 @@ def test_checksums():
     assert find_spans("IBAN GB82 WEST 1234 5698 7654 32.")[-1] == ("iban", 5, 32)
 
 
+def test_account_numbers_among_capitals():
+    """Numbers end at their country's length, whatever follows. They are the standard's examples, not a person's."""
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"
+    for text in (f"IBAN {german} BIC COBADEFFXXX", f"{german} 2024", f"{german} 100 EUR", f"{german} {british} {norwegian} 15 USD",
+                 f"REF AB12 {british} X", f"DE12 {norwegian} {german} {german}"):
+        want = sorted((m.start(), m.end()) for x in (german, british, norwegian) for m in re.finditer(x, text))
+        assert [s[1:] for s in find_spans(text) if s[0] == "iban"] == want, text
+    assert not [s for s in find_spans("DE89370400440532013000123") if s[0] == "iban"]
+
+
 def test_personal_data_rows(spark):
     texts, ids = odd_texts(random.Random(6))
     texts[0] = "Write to é.a@b.example, visa 4111 1111 1111 1111; " + "1" * 30_000 + "@" * 1000
