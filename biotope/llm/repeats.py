@@ -170,9 +170,18 @@ ANSWERS = {"first": "<u4", "count": "<u4", "state": "u1", "shard": "<u4"}
 ASKED = {"seed": "<u4", "stretch": "<u4", "first": "<u4", "count": "<u4"}
 
 
-def settled_runs(texts: DataFrame, parts: int, reader: type, length: int) -> DataFrame:
+def crowded(seed: np.ndarray, count: np.ndarray, length: int, room: int) -> tuple[np.ndarray, int]:
+    """Which open runs have a minimiser whose stretches exceed ``room`` symbols, and the number of
+    shards of that size that all windows of these runs fill."""
+    _, own = np.unique(seed, return_inverse=True)
+    many = np.bincount(own, count + float(length - 1))[own] > room if len(seed) else np.zeros(0, bool)
+    return many, -(-int(count[many].sum(dtype=np.int64)) * length // room)
+
+
+def settled_runs(texts: DataFrame, parts: int, reader: type, length: int, room: int | None = None) -> DataFrame:
     """``id, tag, first, count, state, shard``: for each document with repeated or open runs these
-    runs, as packed columns. ``shard`` is the part in which the run's minimiser was met."""
+    runs, as packed columns. ``shard`` is the part in which the run's minimiser was met. If ``room``
+    is given, ``parts`` times the number of shards to deal its windows to is added for a crowded one."""
     names = list(ASKED | ANSWERS)
 
     def ask(batches):
@@ -204,10 +213,15 @@ def settled_runs(texts: DataFrame, parts: int, reader: type, length: int) -> Dat
             pairs = np.unique(keys) >> np.uint64(32)
             several = pairs[1:][pairs[1:] == pairs[:-1]]
             chosen = later | np.isin(seed, several.astype(np.uint32))
+            shard = np.full(len(ids), part, "<u4")
+            if room:
+                unsettled = np.flatnonzero(chosen & ~later)
+                many, shards = crowded(seed[unsettled], count[unsettled], length, room)
+                shard[unsettled[many]] += np.uint32(parts * shards)
             i, g = ids[chosen], tags[chosen]
             yield pack(document_part(i, g, parts), i, g, True, list(ANSWERS), {
                 "first": first[chosen], "count": count[chosen], "state": np.where(later[chosen], REPEATED, OPEN).astype("u1"),
-                "shard": np.full(len(i), part, "<u4")})
+                "shard": shard[chosen]})
 
     answer_schema = pa.schema([("part", pa.int32()), ("answer", pa.bool_()), *((k, pa.binary()) for k in [*PACKED, *ANSWERS])])
     return gathered(exchange(texts.mapInArrow(ask, schema(names)), parts, settle, schema(list(ANSWERS))), parts, ANSWERS)

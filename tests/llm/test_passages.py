@@ -5,11 +5,13 @@ import re
 
 import numpy as np
 import pytest
-from documents import odd_texts, table
+from documents import odd_texts, table, words
+from pyspark.sql import functions as F
 
+from biotope.llm.repeats import dealt
 from biotope.llm.substring_dedup import drop_repeated_passages
 from biotope.llm.suffix_array import Scratch, Shard
-from biotope.llm.suffix_dedup import drop_repeated_bytes
+from biotope.llm.suffix_dedup import dealt_stretches, drop_repeated_bytes, repeated_byte_spans
 
 
 def kept(texts, ids, split, length):
@@ -44,6 +46,27 @@ def test_bytes(spark):
     assert sorted((str(r.doc_id), bytes(r.kept), r.n_removed) for r in got) == sorted((str(i), bytes(k), n) for i, (k, n) in zip(ids, want))
 
 
+def test_common_phrase_fills_many_shards(spark):
+    """A phrase too short to be a passage, in ever new surroundings; some of these are shared as well."""
+    rng = random.Random(20)
+    phrase, tail = "".join(words(rng, 20))[:45], [" ".join(words(rng, 9)) for _ in range(40)]
+    docs = [" ".join(words(rng, 12)) + phrase + (rng.choice(tail) if i % 3 else " ".join(words(rng, 12))) for i in range(400)]
+    texts, parts = dealt(table(spark, docs))
+    sizes = dealt_stretches(texts, parts, 50, 2000).where("not answer").groupBy("part").agg(F.sum(F.length("stretches")).alias("n"))
+    sizes = [r.n for r in sizes.collect()]
+    assert max(sizes) < 8000 < sum(sizes), sorted(sizes)
+    got = set()
+    for r in repeated_byte_spans(texts, parts, 50, 2000).collect():
+        for first, count in zip(np.frombuffer(r["first"], "<u4").tolist(), np.frombuffer(r["count"], "<u4").tolist()):
+            got |= {(r.id, first + k) for k in range(count)}
+    seen, want = {}, set()
+    for i, text in enumerate(docs):
+        for j in range(len(text) - 49):
+            if seen.setdefault(text[j:j + 50], i) < i:
+                want.add((i, j))
+    assert want and got == want
+
+
 @pytest.mark.parametrize("job", [drop_repeated_bytes, drop_repeated_passages])
 def test_empty_table(spark, job):
     assert job(table(spark, [])).count() == 0
