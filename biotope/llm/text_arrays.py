@@ -5,10 +5,10 @@ strings have equal hashes wherever they stand."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: The inverse of MULTIPLIER modulo 2**64.
@@ -19,11 +19,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 
-@cache
-def _byte_values() -> np.ndarray:
-    return np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
+#: A random 64-bit value for every byte.
+BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -68,13 +65,24 @@ def text_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_hash_symbols(data: np.ndarray) -> np.ndarray:
     """A random 64-bit value for every byte."""
-    return _byte_values()[data]
+    return BYTE_VALUES[data]
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of whole rows with at most ``size`` bytes of text, or one row if that alone has more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word (runs without white space), and where each text's words begin."""
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and where each text's words begin. Words are runs without the
+    bytes marked in ``between``, white space by default."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     begins[cuts] |= inside[1:-1][cuts]
