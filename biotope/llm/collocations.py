@@ -34,7 +34,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: Share of the documents in the sample that proposes phrases.
-SAMPLE_SHARE = 0.25
+SAMPLE_SHARE = 0.05
+#: Bytes of text taken apart at a time, and phrases that a task adds up before it hands them on.
+SLICE, COUNTED_AT_ONCE = 1 << 20, 3_000_000
 #: Bits of the bitmap of proposed phrases, as a power of two.
 BITMAP_BITS = 27
 #: Phrases that hold at least this share of all words are looked up by broadcast; there are at most 1 / share of each length.
@@ -53,7 +55,7 @@ class _Phrases:
         self.languages = langs.dictionary
         self.lang = np.repeat(langs.indices.to_numpy(), np.diff(begins))
         seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.dictionary.to_pylist()], np.uint64)
-        part = np.searchsorted(np.flatnonzero(BREAK[self.data]), self.starts)
+        part = np.cumsum(BREAK[self.data], dtype=np.int32)[self.starts]
         together = np.zeros(n, bool)
         together[:-1] = part[1:] == part[:-1]
         together[begins[1:][begins[1:] > 0] - 1] = False
@@ -97,37 +99,52 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 
 def _counted(docs: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """``phrase`` (hash), ``size``, ``proposed`` and count ``n`` of the phrases whose shorter phrases are all in
-    the bitmap ``proposed``, without those that ``before`` already let in. Without a bitmap all phrases count."""
+    """``phrase, size, proposed, n``: counts of the phrases whose shorter phrases are all in the bitmap ``proposed``,
+    without those that ``before`` already let in. Without a bitmap all phrases count.
+
+    ``phrase`` is a hash whose last four bits are the size and whether the phrase itself is in the bitmap.
+    """
 
     def inner(bitmap, phrases, size):
         """Whether both phrases of one word less are in the bitmap."""
         known = _holds(bitmap, phrases.hashes[size - 2])
         return known & _next(known)
 
+    def found(phrases):
+        for size in range(1, longest + 1):
+            wanted = phrases.whole[size - 1]
+            if size > 1 and proposed is not None:
+                wanted = wanted & inner(proposed, phrases, size)
+            if before is not None:
+                wanted = wanted & ~inner(before, phrases, size) if size > 1 else np.zeros_like(wanted)
+            hashes = phrases.hashes[size - 1][wanted]
+            known = _holds(proposed, hashes) if proposed is not None else False
+            yield hashes & np.uint64(2**64 - 16) | np.uint64(2 * size) | np.uint64(1) * known
+
     def count(batches):
-        for batch in (part for whole in batches for part in ta.slices(whole, "text")):
-            phrases = _Phrases(batch, longest)
-            for size in range(1, longest + 1):
-                wanted = phrases.whole[size - 1]
-                if size > 1 and proposed is not None:
-                    wanted = wanted & inner(proposed, phrases, size)
-                if before is not None:
-                    wanted = wanted & ~inner(before, phrases, size) if size > 1 else np.zeros_like(wanted)
-                found, n = np.unique(phrases.hashes[size - 1][wanted], return_counts=True)
-                known = _holds(proposed, found) if proposed is not None else np.zeros(len(found), bool)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int32)), pa.array(known), pa.array(n)], ["phrase", "size", "proposed", "n"])
+        waiting = []
+        for batch in (part for whole in batches for part in ta.slices(whole, "text", SLICE)):
+            waiting += found(_Phrases(batch, longest))
+            if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
+                yield summed(waiting)
+                waiting = []
+        if waiting:
+            yield summed(waiting)
+
+    def summed(parts):
+        phrase, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
-    parts = docs.mapInArrow(count, "phrase long, size int, proposed boolean, n long")
-    return parts.groupBy("phrase", "size", "proposed").agg(F.sum("n").alias("n"))
+    parts = docs.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    low = F.col("phrase").bitwiseAND(15)
+    return parts.select("phrase", F.shiftright(low, 1).cast("int").alias("size"), (low % 2 == 1).alias("proposed"), "n")
 
 
 def _spelled(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
     """``lang, phrase, size, n`` with the words of all phrases in the bitmap; phrases of size 0 hold the number of words."""
 
     def spell(batches):
-        for batch in (part for whole in batches for part in ta.slices(whole, "text")):
+        for batch in (part for whole in batches for part in ta.slices(whole, "text", SLICE)):
             phrases = _Phrases(batch, longest)
             totals = np.bincount(phrases.lang, minlength=len(phrases.languages))
             yield _row_batch(phrases.languages, pa.array([""] * len(totals), pa.string()), 0, totals)
@@ -156,7 +173,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sam
     sampled = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(sample_share * (1 << 20))
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sample = docs.where(sampled).select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    enough = max(1, int(0.8 * sample_share * min_count))
+    enough = max(2, int(0.8 * sample_share * min_count))
     proposed, before, passes = _bitmap(_counted(sample, longest - 1).where(F.col("n") >= enough)), None, []
     while True:
         path = f"{folder}/pass_{len(passes)}"
