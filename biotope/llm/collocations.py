@@ -41,6 +41,8 @@ SLICE, COUNTED_AT_ONCE = 1 << 20, 3_000_000
 BITMAP_BITS = 27
 #: Phrases that hold at least this share of all words are looked up by broadcast; there are at most 1 / share of each length.
 HEAVY = 1e-4
+#: Parts of a language's phrases whose best are found apart.
+RANKED_IN_PARTS = 64
 
 
 class _Phrases:
@@ -226,9 +228,12 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, top: in
         F.sequence(F.lit(2), F.col("size") - 1), lambda s: F.transform(F.sequence(F.lit(1), F.col("size") - s + 1), lambda i: _joined(words, i, s))))).alias("phrase"))
     longest_holder = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = scored.join(longest_holder, ["lang", "phrase"], "left").where("longer is null or 100 * longer < 50 * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("c.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(F.broadcast(sizes), "lang").select(
+    order = [F.desc("c.score"), F.desc("a"), F.col("phrase")]
+    # the best of each part first, so that no task orders all phrases of a language
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_IN_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
+    return best.join(F.broadcast(sizes), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "c.l", "c.r", F.col("words").alias("n"), "c.score")
 
 
