@@ -12,41 +12,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.functions.extract import let
-from biotope.llm.rows import KEY, keyed, keyed_rows
-from biotope.sources.tables import checkpointed, read_table
+from biotope.llm.rows import KEY, keyed, keyed_rows, stored
+from biotope.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The same words before A-Z are put in lower case.
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13
 #: Rarest terms of a window whose posting lists are intersected before tokens are compared.
 LOOKUP_TERMS = 2
 
 
-#: Rows up to which a table made from the benchmark is sent to every task instead of being shuffled.
-SMALL_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A stored table of short rows, marked for broadcast if it was counted and found small."""
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
-
-
 def tokens(text: str) -> Column:
     """Words of a text column, A-Z in lower case."""
     return F.regexp_extract_all(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def word_count(text: str) -> Column:
-    """The number of ``tokens`` of a text column."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD_ANY_CASE)).cast("long")
-
-
-def postings(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Index part for ``terms`` (distinct column ``term``): ``term, id, tag, pos``."""
-    return rows.select(*KEY, F.posexplode(tokens("text")).alias("pos", "term")).join(terms, "term")
+def index_texts(rows: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index part for ``terms`` (distinct column ``term``) as ``term, id, tag, pos``, and the number of words of each
+    text as ``id, tag, n_words``. Both come from one reading of the texts, stored as a table."""
+    ended = F.concat(tokens("text"), F.array(F.lit(None).cast("string")))  # the end of a text stands where it has no more words
+    words = rows.select(*KEY, F.posexplode(ended).alias("pos", "word"))
+    known = words.join(terms.select("term"), F.col("word") == F.col("term"), "left")
+    index = stored(known.where("term is not null or word is null").select(*KEY, "pos", "term"), "term_index")
+    sizes = index.where("term is null").select(*KEY, F.col("pos").cast("long").alias("n_words")).distinct()
+    return index.where("term is not null").select("term", *KEY, "pos"), sizes
 
 
 def test_items(benchmark: DataFrame) -> DataFrame:
@@ -80,7 +70,7 @@ def phrase_candidates(index: DataFrame, lookups: DataFrame, slack: int = 0) -> D
     Sums run on the map side, so a frequent term spreads over all tasks.
     """
     wanted = lookups.groupBy("item", "first").agg(F.count("*").alias("wanted"))
-    places = small_side(checkpointed(lookups.select("item", "at", "term").distinct()))
+    places = stored(lookups.select("item", "at", "term").distinct(), "lookup_places")
     shift = F.col("pos") - F.col("at")
     shifts = F.array(shift) if not slack else F.array(
         (F.floor(shift / (slack + 1)) * (slack + 1)).cast("int"), ((F.floor(shift / (slack + 1)) + 1) * (slack + 1)).cast("int"))
@@ -110,22 +100,22 @@ def phrase_matches(rows: DataFrame, items: DataFrame, candidates: DataFrame, win
             .select(*KEY, F.filter("hits", lambda h: F.size(h["positions"]) > 0).alias("hits")).where("size(hits) > 0"))
 
 
-def contamination(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``id, tag, n_hit, item_ids``: for documents that hold windows of test items, the words
-    covered and the items, sorted as strings. ``rows`` has ``id, tag, text``."""
-    items = checkpointed(test_items(benchmark))
-    vocabulary = small_side(checkpointed(items.select(F.explode("words").alias("term")).distinct()))
+def find_test_items(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Matches ``id, tag, n_hit, item_ids``: for documents that hold windows of test items, the words covered and the
+    items, sorted as strings; and ``id, tag, n_words`` of all documents. ``rows`` has ``id, tag, text``."""
+    items = stored(test_items(benchmark), "test_items")
+    vocabulary = stored(items.select(F.explode("words").alias("term")).distinct(), "test_vocabulary")
     counts = rows.select(F.explode(tokens("text")).alias("term")).join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n"))
-    lookups = checkpointed(lookup_terms(items, counts, window))
-    index = postings(rows, small_side(checkpointed(lookups.select("term").distinct())))
+    lookups = stored(lookup_terms(items, counts, window), "lookup_terms")
+    index, sizes = index_texts(rows, stored(lookups.select("term").distinct(), "rare_terms"))
     matches = phrase_matches(rows, items, phrase_candidates(index, lookups), window)
     return matches.select(
         *KEY, F.size(F.array_distinct(F.flatten(F.col("hits.positions")))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.filter(F.col("hits.item_id"), lambda i: i.isNotNull()))).alias("item_ids")).distinct()
+        F.array_sort(F.array_distinct(F.filter(F.col("hits.item_id"), lambda i: i.isNotNull()))).alias("item_ids")).distinct(), sizes
 
 
-def _contaminated(n_words: Column) -> Column:
-    return F.coalesce((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= n_words), F.lit(False))
+def _contaminated() -> Column:
+    return F.coalesce((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")), F.lit(False))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -135,18 +125,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     an item shorter than the window counts as a whole. All columns stay as they are.
     """
     rows = keyed_rows(docs)
-    found = contamination(rows, benchmark, window)
-    return (rows.join(found, KEY, "left").where(~_contaminated(word_count("text")))
+    found, sizes = find_test_items(rows, benchmark, window)
+    bad = found.join(sizes, KEY).where(_contaminated()).select(*KEY)
+    return (rows.join(bad, KEY, "left_anti")
             .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside test passages, the items found, and the verdict."""
     rows = keyed(read_table(spark, data_dir, "documents"))
-    found = contamination(rows, read_table(spark, data_dir, "benchmark"))
-    sized = rows.select("doc_id", *KEY, word_count("text").alias("n_words"))
-    return sized.join(found, KEY, "left").select(
+    found, sizes = find_test_items(rows, read_table(spark, data_dir, "benchmark"))
+    return rows.select("doc_id", *KEY).join(sizes, KEY).join(found, KEY, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("item_ids", ","), F.lit("")).cast("binary"), 256).alias("items_sha256"),
-        _contaminated(F.col("n_words")).alias("contaminated"))
+        _contaminated().alias("contaminated"))

@@ -31,6 +31,8 @@ BAND = 7
 SMALL_BUCKET = 40
 #: Texts of a large bucket that one task holds while the bucket's other texts pass by.
 BLOCK_TEXTS = 32
+#: Bytes of text whose shingles are worked out at a time.
+SLICE = 2 << 20
 #: Texts compared with one hub by one task.
 HUB_TEXTS = 2_000
 
@@ -97,7 +99,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _bands(batches):
-    for batch in batches:
+    for batch in (part for whole in batches for part in ta.slices(whole, "text", SLICE)):
         n = batch.num_rows
         text, shingle, weight = shingles(batch.column("text"))
         winner = signatures(text, shingle, weight, n)[:, :REGISTERS // BAND * BAND].reshape(n, -1, BAND)
@@ -112,7 +114,7 @@ def _bands(batches):
 
 
 def _shingle_sets(batches):
-    for batch in batches:
+    for batch in (part for whole in batches for part in ta.slices(whole, "text", SLICE)):
         text, shingle, weight = shingles(batch.column("text"))
         edges = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         sets = [pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((edges * v.itemsize).tobytes()), pa.py_buffer(v.tobytes())])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from documents import odd_texts, table, words
 
-from biotope.llm.contamination import contamination, drop_contaminated
+from biotope.llm.contamination import drop_contaminated, find_test_items
 from biotope.llm.language_id import keep_known_languages, language_report
 from biotope.llm.mixture import mix_sources, plan_mixture, shard_blocks
 from biotope.llm.near_duplicates import components, drop_near_duplicates, links_in_large_buckets, shingle_sets, similarity, text_classes, verified_pairs, _rows, _similar
@@ -132,8 +132,9 @@ def test_contamination(spark):
         if not hit or 20 * len(hit) < len(doc):
             clean.append(i)
     docs = table(spark, texts)
-    got = {r.id: (r.n_hit, r.item_ids) for r in contamination(keyed(docs), benchmark).collect()}
-    assert got == want
+    found, sizes = find_test_items(keyed(docs), benchmark)
+    assert {r.id: (r.n_hit, r.item_ids) for r in found.collect()} == want
+    assert {r.id: r.n_words for r in sizes.collect()} == {i: len(split(t)) for i, t in enumerate(texts)}
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == clean
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
