@@ -9,6 +9,7 @@ from biotope.functions.text import query_tokens
 from biotope.operators.cards import entity_card
 from biotope.operators.index import build_title_index, doc_frequency, laid_out_by_token, posting_lists
 from biotope.operators.search import picks, request_status, request_tokens, search
+from biotope.operators.spelling import closest_words
 from biotope.sources.report import report
 from biotope.sources.tables import lasting_dir, read_table, table_state
 from biotope.sources.versioned import current_version, write_versioned
@@ -135,6 +136,15 @@ def unknown_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
                                        F.count_distinct("session_id").alias("sessions"))
 
 
+def suggest_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest title word for each searched word that no title contains, so that a misspelt search need not end
+    without results."""
+    index = stored_index(spark, data_dir)
+    searched = _requests(spark, data_dir).select(F.explode("tokens").alias("word")).where("word <> ''").distinct()
+    known = doc_frequency(index).where("token <> ''").select("token", "docs")
+    return closest_words(searched.join(known.select(F.col("token").alias("word")), "word", "left_anti"), known)
+
+
 def approx_distinct_query_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct request words per UTC day and overall
     (rollup row with day null). rsd 0.01 keeps each estimate within 5% with

@@ -31,7 +31,7 @@ def test_hot_page_revisions(spark, tmp_path):
 def data(sf001, tmp_path):
     """A copy of the tables that a test may change."""
     for name in ("wiki_pages", "gazetteer", "species_list", "title_searches", "meet_requests"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 
