@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.functions.extract import let
-from biotope.llm.rows import KEY, keyed, keyed_rows, stored
-from biotope.sources.tables import read_table
+from biotope.llm.rows import KEY, keyed, keyed_rows
+from biotope.sources.tables import read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Runs of digits, lower-case ASCII letters and anything beyond ASCII.

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotope.sources.tables import run_dir
-
 NO_ID = 2**63 - 1
 KEY = ["id", "tag"]
 
@@ -26,14 +24,6 @@ def row_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again. The planner knows the size of its files, and sends it to
-    every task only if that is small."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id, id, tag, text`` of every document row; other columns are left behind."""
     return docs.select("doc_id", row_id().alias("id"), F.xxhash64(row_text()).alias("tag"), row_text().alias("text"))
