@@ -1,40 +1,51 @@
-"""Names inside texts as an equi-join on short character keys.
+"""Names inside texts as an equi-join on short runs of characters.
 
-A text contains a name exactly when the name's first characters stand at some place of the text
-and the rest follows. Places are joined with names on those characters, so the work follows the
-length of the texts and not the number of names, and neither side needs to fit in a task.
+A text that contains a name contains every run of characters of it. Each name is joined on one such run, the one
+that fewest names have, with the distinct runs of the texts. The few pairs that meet are then compared whole. The
+work follows the length of the texts, neither side needs to fit in a task, and no text is copied for its runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biotope.functions.text import quote_regex
+from biotope.sources.tables import stored
+
 #: Characters that texts and names are joined on; shorter names are joined on all they have.
-KEY_CHARS = 4
+RUN = 4
 WORD_CHAR = r"[\p{L}\p{Nd}]"
 
 
+def runs(text: Column, size: int) -> Column:
+    """The distinct runs of ``size`` characters of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+
+
+def _with_rarest_run(names: DataFrame) -> DataFrame:
+    """``names`` with ``run``: of the runs in a name's ``key`` the one that fewest names have."""
+    size = F.char_length("key")
+    own = F.when(size <= RUN, F.array("key")).otherwise(runs(F.col("key"), RUN))
+    each = names.withColumn("run", F.explode(own))
+    shared = each.groupBy("run").agg(F.count("*").alias("shared"))
+    return each.join(shared, "run").groupBy(*names.columns).agg(F.min(F.struct("shared", "run"))["run"].alias("run"))
+
+
 def contained_names(texts: DataFrame, names: DataFrame, whole_words: bool = False) -> DataFrame:
     """Rows of ``texts`` (unique ``page_id``, ``low``) joined with every row of ``names`` (``key`` and others)
     whose key is contained in ``low``, once for each row of ``names``: ``page_id`` and the columns of
     ``names``. With ``whole_words`` no letter or digit may touch the name. Null and empty keys match nothing.
     """
-    known = names.where("key <> ''").groupBy(*names.columns).agg(F.count("*").alias("repeats"))
-    known = known.withColumn("start", F.left("key", F.lit(KEY_CHARS)))
-    shape = known.agg(F.max(F.char_length("key")), F.array_sort(F.collect_set(F.char_length("start")))).first()
-    longest, sizes = shape[0] or 0, shape[1]
+    distinct = names.where("key <> ''").groupBy(*names.columns).agg(F.count("*").alias("repeats"))
+    known = stored(_with_rarest_run(distinct), "names")
+    sizes = [r.size for r in known.select(F.char_length("run").alias("size")).distinct().collect()]
     if not sizes:
         return texts.select("page_id").join(names, F.lit(False))
-    chars = texts.select("page_id", F.regexp_extract_all("low", F.lit("(?s)."), F.lit(0)).alias("chars")).where("size(chars) > 0")
-    places = chars.select("page_id", F.explode(F.transform(F.sequence(F.lit(1), F.size("chars")), lambda i: F.struct(
-        F.when(i > 1, F.get("chars", i - 2)).alias("before"),
-        F.array_join(F.slice("chars", i, longest + 1), "").alias("rest")))).alias("p")).select("page_id", "p.*")
-    keyed = places.select("*", F.explode(F.array(*map(F.lit, sizes))).alias("size")).withColumn("start", F.expr("left(rest, size)"))
-    match = F.startswith("rest", "key")
+    own = F.concat(*[runs(F.col("low"), size) for size in sizes])
+    pairs = texts.select("page_id", F.explode(own).alias("run")).join(known, "run").drop("run")
+    match = F.contains("low", "key")
     if whole_words:
-        after = F.substring("rest", F.char_length("key") + 1, F.lit(1))
-        match &= ~F.coalesce(F.col("before"), F.lit("")).rlike(WORD_CHAR) & ~after.rlike(WORD_CHAR)
-    found = keyed.join(known, "start").where(match & (F.char_length("start") == F.col("size")))
-    return (found.select("page_id", *names.columns, "repeats").distinct()
-            .select("page_id", *names.columns, F.explode(F.sequence(F.lit(1).cast("long"), "repeats")).alias("n")).drop("n"))
+        match &= F.rlike("low", F.concat(F.lit(f"(?<!{WORD_CHAR})"), quote_regex(F.col("key")), F.lit(f"(?!{WORD_CHAR})")))
+    found = texts.join(pairs, "page_id").where(match)
+    return found.select("page_id", *names.columns, F.explode(F.sequence(F.lit(1).cast("long"), "repeats")).alias("n")).drop("n")
