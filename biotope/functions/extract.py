@@ -81,6 +81,19 @@ def location_candidates(sentences: Column) -> Column:
     return F.flatten(per_sentence)
 
 
+WORD = r"\p{L}++(?:['-]\p{L}++)*+"
+FIRST_WORD = rf"\A(\P{{L}}*+){WORD}"
+#: Words that start with A to Z, one space apart.
+NAME_WORD = r"[A-Z]\p{L}*+(?:['-]\p{L}++)*+"
+PLACE_NAME = rf"(?<!\p{{L}})(?<!\p{{L}}['-]){NAME_WORD}(?: {NAME_WORD})*+"
+
+
+def place_names(sentences: Column) -> Column:
+    """Distinct runs of capitalised words in sentences, without each sentence's first word."""
+    names = F.transform(sentences, lambda s: F.regexp_extract_all(F.regexp_replace(s, FIRST_WORD, "$1"), F.lit(PLACE_NAME), F.lit(0)))
+    return F.array_distinct(F.flatten(names))
+
+
 # Location folds ------------------------------------------------------------
 
 def _add_location(locs: Column, name: Column, match: Column) -> Column:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
 from biotope.operators.cards import entity_card
+from biotope.operators.extraction import accepted
+from biotope.operators.fulltext import best_documents, count_words
 from biotope.operators.index import build_title_index, doc_frequency, laid_out_by_token, posting_lists
 from biotope.operators.search import picks, request_status, request_tokens, search
 from biotope.operators.spelling import closest_words
 from biotope.sources.report import report
+from biotope.sources.revisions import articles, current_revisions
 from biotope.sources.tables import lasting_dir, read_table, table_state
-from biotope.sources.versioned import current_version, write_versioned
+from biotope.sources.versioned import current_version, read_versioned_set, write_versioned, write_versioned_set
 
 PAGE_SIZE = 5
 
@@ -145,6 +148,18 @@ def suggest_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest_words(searched.join(known.select(F.col("token").alias("word")), "word", "left_anti"), known)
 
 
+def ranked_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best animal articles for every search request, by their whole text. The word index is stored by the
+    first run and built again only when the pages have changed."""
+    root = lasting_dir(spark, data_dir, "text_index/" + table_state(spark, data_dir, "wiki_pages"))
+    if current_version(spark, root) is None:
+        animals = accepted(articles(current_revisions(read_table(spark, data_dir, "wiki_pages"))))
+        postings, lengths = count_words(animals)
+        write_versioned_set({"postings": postings.repartitionByRange("word").sortWithinPartitions("word"), "lengths": lengths}, root)
+    postings, lengths = (read_versioned_set(spark, root, name) for name in ("postings", "lengths"))
+    return best_documents(postings, lengths, read_table(spark, data_dir, "title_searches"))
+
+
 def approx_distinct_query_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct request words per UTC day and overall
     (rollup row with day null). rsd 0.01 keeps each estimate within 5% with

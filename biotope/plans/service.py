@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.operators import meet as mt
+from biotope.operators.entity_table import replay_log
+from biotope.operators.index import build_title_index, laid_out_by_token
 from biotope.operators.search import request_status, request_tokens, search
 from biotope.plans.process import refresh_service
 from biotope.plans.search import PAGE_SIZE
-from biotope.sources.tables import read_table
+from biotope.sources.tables import lasting_dir, read_table, stored
+from biotope.sources.versioned import write_versioned_set
 
 ANSWER_COLUMNS = ["kind", "request_id", "status", "total", "hits"]
 
@@ -42,3 +45,13 @@ def refresh_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = answer_searches(index, read_table(spark, data_dir, "title_searches"))
     pairs = answer_pairs(entities, read_table(spark, data_dir, "meet_requests"))
     return searches.select(*ANSWER_COLUMNS).union(pairs.select(*ANSWER_COLUMNS))
+
+
+def apply_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity list after page moves, deletions and restores, stored together with a title index over it, so that a
+    search finds animals by their present titles and no deleted ones."""
+    present = replay_log(read_table(spark, data_dir, "species_list"), read_table(spark, data_dir, "page_log"))
+    table = stored(present, "present_entities")
+    root = lasting_dir(spark, data_dir, "present_entities")
+    paths = write_versioned_set({"entities": table, "index": laid_out_by_token(build_title_index(table))}, root)
+    return spark.read.parquet(paths["entities"])
