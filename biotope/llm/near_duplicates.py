@@ -29,8 +29,8 @@ BAND = 7
 #: Texts of a bucket up to which those in different groups are compared as pairs; in larger ones
 #: they are compared block by block.
 SMALL_BUCKET = 40
-#: Texts of a large bucket that one task holds while the bucket's other texts pass by.
-BLOCK_TEXTS = 32
+#: Texts of a large bucket, and bytes of them, that one task holds while the bucket's other texts pass by.
+BLOCK_TEXTS, BLOCK_BYTES = 160, 16 << 20
 #: Bytes of text whose shingles are worked out at a time.
 SLICE = 2 << 20
 #: Texts compared with one hub by one task.
@@ -186,7 +186,7 @@ def _linked_blocks(batches):
 
 def shingle_sets(texts: DataFrame, firsts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, shingles, weights`` of the distinct ``nodes``, each read from one document."""
-    wanted = nodes.distinct().join(firsts, "node").withColumnRenamed("first", "id")
+    wanted = nodes.distinct().join(firsts.select("node", "first"), "node").withColumnRenamed("first", "id")
     return texts.join(wanted, ["node", "id"], "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary, weights binary")
 
 
@@ -197,9 +197,11 @@ def links_in_large_buckets(texts: DataFrame, firsts: DataFrame, grouped: DataFra
     bucket once. So all pairs across groups are compared, none within the largest, and a task
     holds one block only.
     """
-    counts = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    main = counts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
-                                        F.ceil((F.sum("n") - F.max("n")) / BLOCK_TEXTS).alias("blocks"))
+    size = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("bytes") / BLOCK_BYTES)  # the share of a block that a text takes
+    counts = (grouped.join(firsts.select("node", size.alias("size")), "node")
+              .groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size")))
+    main = counts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.greatest(F.lit(1), F.ceil(
+        F.sum("size") - F.max_by("size", F.struct("n", "root")))).alias("blocks"))
     placed = (grouped.join(main, "bucket").withColumn("own", F.when(F.col("root") != F.col("main"), F.pmod(F.xxhash64("node"), "blocks")))
               .select("bucket", "node", "root", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
               .withColumn("held", F.coalesce(F.col("own") == F.col("block"), F.lit(False))).drop("own"))
@@ -279,7 +281,7 @@ def _rows(docs: DataFrame) -> DataFrame:
 def text_classes(rows: DataFrame) -> DataFrame:
     """``node, class_id, kept``: for each distinct text the smallest doc_id of its group, and the text
     to keep of the group."""
-    firsts = checkpointed(rows.groupBy("node").agg(F.min("id").alias("first")))
+    firsts = checkpointed(rows.groupBy("node").agg(F.min("id").alias("first"), F.max(F.octet_length("text")).alias("bytes")))
     groups = linked_texts(rows.select("id", "node", "text"), firsts)
     rooted = checkpointed(firsts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     best = rooted.groupBy("root").agg(F.min(F.struct("first", "node")).alias("best"))

@@ -13,6 +13,7 @@ from documents import odd_texts, table, words
 from biotope.llm.contamination import drop_contaminated, find_test_items
 from biotope.llm.language_id import keep_known_languages, language_report
 from biotope.llm.mixture import mix_sources, plan_mixture, shard_blocks
+from biotope.llm import near_duplicates
 from biotope.llm.near_duplicates import components, drop_near_duplicates, links_in_large_buckets, shingle_sets, similarity, text_classes, verified_pairs, _rows, _similar
 from biotope.llm.rows import keyed
 from biotope.llm.url_filter import listed_captures
@@ -78,8 +79,9 @@ def test_shingles_are_counted_in_full(spark):
     assert [np.frombuffer(r.weights, "<u4").tolist() for r in sets] == [[69_996]]
 
 
-def test_large_bucket_keeps_every_link(spark):
-    """Texts of one bucket that drift away from each other step by step, some with repeated passages."""
+def test_large_bucket_keeps_every_link(spark, monkeypatch):
+    """Texts of one bucket, in several blocks, that drift away from each other step by step, some with repeated passages."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 30)
     rng = random.Random(18)
     text, texts = words(rng, 150), []
     for i in range(110):
@@ -89,7 +91,7 @@ def test_large_bucket_keeps_every_link(spark):
         texts.append(" ".join(text + text[:20] * (i // 40)))
     rows = _rows(table(spark, texts))
     nodes = {r.node: r.doc_id for r in rows.collect()}
-    firsts = rows.select("node", F.col("id").alias("first"))
+    firsts = rows.select("node", F.col("id").alias("first"), F.octet_length("text").alias("bytes"))
     sets = {nodes[r.node]: (np.frombuffer(r.shingles, "<u8"), np.frombuffer(r.weights, "<u4"))
             for r in shingle_sets(rows, firsts, rows.select("node")).collect()}
     root = {i: i for i in sets}
