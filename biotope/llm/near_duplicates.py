@@ -33,6 +33,8 @@ SMALL_BUCKET = 40
 BLOCK_TEXTS, BLOCK_BYTES = 160, 16 << 20
 #: Bytes of text whose shingles are worked out at a time.
 SLICE = 2 << 20
+#: Bytes of a shingle's hash that travel with a text.
+PACKED = 5
 #: Texts compared with one hub by one task.
 HUB_TEXTS = 2_000
 
@@ -113,12 +115,30 @@ def _bands(batches):
         yield pa.RecordBatch.from_arrays([batch.column("node"), bands], ["node", "bands"]).filter(pa.array(full))
 
 
+def packed(shingles: np.ndarray) -> np.ndarray:
+    """The upper 40 bits of each hash in five bytes."""
+    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED]
+
+
+def unpacked(data: np.ndarray) -> np.ndarray:
+    """The values of ``packed`` bytes."""
+    wide = np.zeros((len(data) // PACKED, 8), np.uint8)
+    wide[:, :PACKED] = data.reshape(-1, PACKED)
+    return wide.reshape(-1).view("<u8")
+
+
+def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles and weights of all rows, and where each row's begin (one more entry than rows)."""
+    (data, _), (weights, sizes) = column_values(batch, "shingles", "u1"), column_values(batch, "weights", "<u4")
+    return unpacked(data), weights, np.append(0, np.cumsum(sizes))
+
+
 def _shingle_sets(batches):
     for batch in (part for whole in batches for part in ta.slices(whole, "text", SLICE)):
         text, shingle, weight = shingles(batch.column("text"))
         edges = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-        sets = [pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((edges * v.itemsize).tobytes()), pa.py_buffer(v.tobytes())])
-                for v in ((shingle >> np.uint64(24)).astype("<u8"), weight.astype("<u4"))]
+        sets = [pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((edges * width).tobytes()), pa.py_buffer(v.tobytes())])
+                for v, width in ((packed(shingle), PACKED), (weight.astype("<u4"), 4))]
         yield pa.RecordBatch.from_arrays([batch.column("node"), *sets], ["node", "shingles", "weights"])
 
 
@@ -126,8 +146,7 @@ def _verified(batches):
     """Compare each text with the hub whose row comes before it."""
     hub = None
     for batch in batches:
-        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u4")
-        edges = np.append(0, np.cumsum(sizes))
+        values, weights, edges = _sets(batch)
         kept = []
         for i, (is_hub, low, high) in enumerate(zip(batch.column("is_hub").to_pylist(), edges, edges[1:])):
             own = values[low:high], weights[low:high]
@@ -163,8 +182,7 @@ def _linked_blocks(batches):
     """Compare the texts that a block holds, which come first, with all texts of its bucket."""
     block, held = None, []
     for batch in batches:
-        (values, sizes), (weights, _) = column_values(batch, "shingles", "<u8"), column_values(batch, "weights", "<u4")
-        edges = np.append(0, np.cumsum(sizes))
+        values, weights, edges = _sets(batch)
         buckets, blocks, nodes, roots, is_held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "block", "node", "root", "held"))
         changes = np.flatnonzero((np.diff(buckets) != 0) | (np.diff(blocks) != 0)) + 1
         hubs, linked = [], []

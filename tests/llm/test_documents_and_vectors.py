@@ -92,7 +92,7 @@ def test_large_bucket_keeps_every_link(spark, monkeypatch):
     rows = _rows(table(spark, texts))
     nodes = {r.node: r.doc_id for r in rows.collect()}
     firsts = rows.select("node", F.col("id").alias("first"), F.octet_length("text").alias("bytes"))
-    sets = {nodes[r.node]: (np.frombuffer(r.shingles, "<u8"), np.frombuffer(r.weights, "<u4"))
+    sets = {nodes[r.node]: (near_duplicates.unpacked(np.frombuffer(r.shingles, "u1")), np.frombuffer(r.weights, "<u4"))
             for r in shingle_sets(rows, firsts, rows.select("node")).collect()}
     root = {i: i for i in sets}
     for a in sets:
