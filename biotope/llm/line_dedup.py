@@ -7,11 +7,13 @@ together by their position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotope.llm.rows import KEY, keyed, keyed_rows, with_text
-from biotope.sources.tables import read_table
+from biotope.sources.tables import read_table, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -26,7 +28,9 @@ def repeated_lines(rows: DataFrame, min_chars: int = 10) -> DataFrame:
     document also holds. Documents that lose nothing have no row.
 
     Only hashes travel. The first and last document of a hash are found with partial sums on the
-    map side, so a line that a third of all documents share costs one row a task there.
+    map side, so a line that a third of all documents share costs one row a task there. The repeated
+    hashes are stored, so the join sends them to all tasks if they are few, and can else split the lines
+    of a frequent hash over several tasks.
     """
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER, LOWER)
     lines = (rows.select(*KEY, F.posexplode(_lines()).alias("pos", "line")).select(*KEY, "pos", key.alias("key"))
@@ -34,17 +38,26 @@ def repeated_lines(rows: DataFrame, min_chars: int = 10) -> DataFrame:
              .select(*KEY, "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     shared = (lines.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
-    return (lines.join(shared, ["h1", "h2"]).where("id > first")
+    return (lines.join(stored(shared, "repeated_lines"), ["h1", "h2"]).where("id > first")
             .groupBy(*KEY).agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once, also where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _kept_text() -> Column:
     """The lines between dropped positions, joined again; linear in the number of lines."""
-    lines = _lines()
-    bounds = F.concat(F.array(F.lit(-1)), F.col("dropped"), F.array(F.size(lines)))
-    gaps = F.transform(F.sequence(F.lit(1), F.size("dropped") + 1),
-                       lambda i: F.slice(lines, F.get(bounds, i - 1) + 2, F.get(bounds, i) - F.get(bounds, i - 1) - 1))
-    return F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n"))
+
+    def joined(lines: Column, bounds: Column) -> Column:
+        gaps = F.transform(F.sequence(F.lit(1), F.size(bounds) - 1),
+                           lambda i: F.slice(lines, F.get(bounds, i - 1) + 2, F.get(bounds, i) - F.get(bounds, i - 1) - 1))
+        return F.array_join(F.flatten(gaps), "\n")
+
+    kept = _with(_lines(), lambda lines: _with(
+        F.concat(F.array(F.lit(-1)), F.col("dropped"), F.array(F.size(lines))), lambda bounds: joined(lines, bounds)))
+    return F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
