@@ -128,7 +128,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: spans counted by kind, a digest of the base kinds' spans, and all spans as text."""
+    """Per document: spans counted by kind, a digest of the base kinds' spans, all spans as text, and the score
+    of each, in the same order."""
     found = personal_data(read_table(spark, data_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
@@ -138,4 +139,4 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))

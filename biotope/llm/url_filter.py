@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from biotope.sources.tables import stored
+
 
 def validity(entries: DataFrame) -> DataFrame:
     """``pattern, category, valid_from, valid_to`` from entries ``pattern, category, action`` (add or
@@ -49,12 +51,13 @@ def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     of the entries that match its URL and were active at that time, and ``blocked``, whether there is one.
 
     Captures without URL or time match nothing and are kept. Captures that agree in both are
-    looked up once. An input column named like a result is replaced.
+    looked up once. An input column named like a result is replaced. The intervals are stored first: a
+    short list then goes to all tasks, and beside a long one the join can split the captures of a frequent pattern.
     """
     same = ["url", "fetched_at"]
     wanted = captures.select(*same).where(F.col("url").isNotNull() & F.col("fetched_at").isNotNull()).distinct()
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    found = (wanted.select(*same, F.explode(url_patterns(F.col("url"))).alias("pattern")).join(validity(entries), "pattern").where(active)
+    found = (wanted.select(*same, F.explode(url_patterns(F.col("url"))).alias("pattern")).join(stored(validity(entries), "list_intervals"), "pattern").where(active)
              .groupBy(*same).agg(F.sort_array(F.collect_set("category")).alias("found")))
     kept = [c for c in captures.columns if c not in ("categories", "blocked")]
     rows = captures.select(F.struct(*kept).alias("row"), *same)

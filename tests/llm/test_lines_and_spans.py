@@ -1,5 +1,6 @@
 """Line deduplication and personal data against direct definitions."""
 
+import hashlib
 import random
 import re
 
@@ -7,7 +8,7 @@ import duckdb
 from documents import odd_texts, table, words
 
 from biotope.llm.line_dedup import LINE_DEDUP_SQL, drop_repeated_lines, line_dedup_report
-from biotope.llm.pii import find_spans, luhn, mod97, personal_data
+from biotope.llm.pii import find_spans, luhn, mod97, personal_data, personal_data_report, score
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -81,3 +82,28 @@ def test_personal_data_rows(spark):
     found = [[(s.kind, s.start, s.end) for s in r.spans] for r in got if r.spans]
     assert found == [[("email", 10, 22), ("card", 29, 48)]]
     assert all(0.8 < s.score <= 1 for r in got for s in r.spans)
+
+
+def test_personal_data_report(spark, sf001):
+    """Counts, digest and scores against the plain patterns, over whole texts."""
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    fits = {"email": lambda s: True, "ip": lambda s: all(int(p) <= 255 for p in s.split(".")),
+            "card": lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s)), "phone": lambda s: 8 <= len(digits(s)) <= 15}
+    report = personal_data_report(spark, sf001).collect()
+    assert sorted(r.doc_id for r in report) == sorted(texts)
+    for r in report:
+        text = texts[r.doc_id]
+        spans = [(k, *m.span()) for k, p in PLAIN.items() for m in re.finditer(p, text) if fits[k](m[0])]
+        listed = ["%s:%d:%d" % s for s in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in PLAIN]
+        found = [s.split(":") for s in r.spans.split(",") if s]
+        assert [":".join(s) for s in found if s[0] != "iban"] == listed
+        assert r.scores == [score(text, k, int(a)) for k, a, _ in found]
+    assert sum(len(r.scores) for r in report) > 20
+
+
+def test_empty_tables(spark):
+    empty = table(spark, [])
+    assert drop_repeated_lines(empty).collect() == [] and personal_data(empty).collect() == []
