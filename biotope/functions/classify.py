@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from biotope.functions import vocab
+from biotope.functions.clean import clear_content
 
 
 def lines(content: Column) -> Column:
@@ -18,6 +22,13 @@ def gate(content: Column) -> Column:
     return content.rlike(vocab.GATE)
 
 
+def passes_gate_cleaned(text: Column) -> Column:
+    """Whether uncleaned text may mention a gate word after cleaning. Most texts are decided without cleaning
+    them; a gate word that cleaning would remove counts, so the gate still has to follow."""
+    named = reduce(or_, (F.lower(text).contains(word) for word in vocab.GATE_WORDS))
+    return named | (text.rlike(vocab.SPLIT_GATE) & gate(clear_content(text)))
+
+
 def evidence_words(content: Column) -> Column:
     """Distinct first evidence match of each line, lower-cased, first-seen order."""
     firsts = F.transform(lines(content), lambda l: F.lower(F.regexp_extract(l, vocab.EVIDENCE, 0)))

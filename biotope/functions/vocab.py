@@ -23,7 +23,12 @@ CLEAN_RULES = ENVELOPE_RULES + REFERENCE_RULES + (FILE_LINK_RULE,)
 LINE_BREAK = r"\r\n|\r|\n"
 
 # Gate words: a page must mention one of them somewhere.
-GATE = r"(?i)wikispecies|animalia"
+GATE_WORDS = ("wikispecies", "animalia")
+GATE = "(?i)" + "|".join(GATE_WORDS)
+
+# The beginning of a gate word before a character with which matches of the cleaning rules begin: cleaning may
+# join such a beginning with the rest of the word.
+SPLIT_GATE = "(?i)(?:" + "|".join(w[:n] for w in GATE_WORDS for n in range(1, len(w))) + r")[<&\[]"
 
 # Evidence words that an article is about an animal; the first match of each line counts.
 EVIDENCE = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotope.functions.text import or_empty, strip_ws
-from biotope.operators.extraction import ENTITY_COLUMNS, extract_entities
+from biotope.operators.extraction import ENTITY_COLUMNS, extract_entities, with_candidate_texts
 from biotope.sources.revisions import articles, current_revisions
 from biotope.sources.tables import checkpointed
 
@@ -144,6 +144,7 @@ def upsert(stored: DataFrame, revisions: DataFrame, gazetteer: DataFrame) -> tup
     touched = checkpointed(times.join(s, "page_id", "left").filter(
         F.col("extracted_at").isNull() | (F.col("revision_ts") > F.col("extracted_at"))))
     ids = touched.select("page_id")
+    revisions = with_candidate_texts(revisions)
     if touched.count() <= TOUCHED_BROADCAST_ROWS:
         # a bounded id set: filter revisions where they lie, so the reduction below still
         # combines a hot page's revisions on every map task before its shuffle

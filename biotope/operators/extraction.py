@@ -13,11 +13,19 @@ from biotope.functions import classify as cl
 from biotope.functions import extract as ex
 from biotope.functions.text import ascii_lower, subject_word
 from biotope.operators.names import contained_names
+from biotope.sources.revisions import is_article
 from biotope.sources.tables import checkpointed
 
 ENTITY_COLUMNS = ["page_id", "title", "locations", "habitats", "activity_time"]
 
 
+def with_candidate_texts(revisions: DataFrame) -> DataFrame:
+    """``revisions`` without the texts that can't be an animal article's. Applied before pages are reduced to
+    their current revision, it keeps all other text out of that shuffle; no row is dropped, as any may be the
+    current one of its page."""
+    return revisions.withColumn("text", F.when(is_article() & cl.passes_gate_cleaned(F.col("text")), F.col("text")))
+
+
 def classify_pages(articles: DataFrame) -> DataFrame:
     """page_id, gate, extinct_lines, lead_extinct, n_words, is_entity, reason."""
     c = cl.classification(F.col("content"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biotope.operators import entity_table as et
 from biotope.operators.cards import entity_card
-from biotope.operators.extraction import extract_entities
+from biotope.operators.extraction import extract_entities, with_candidate_texts
 from biotope.operators.skew import bucketed_join
 from biotope.sources.report import report
 from biotope.sources.revisions import articles, current_revisions
@@ -56,7 +56,7 @@ def location_habitat_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page of a fresh extraction or the stored list, classed as added, removed, changed or unchanged."""
     gaz = read_table(spark, data_dir, "gazetteer")
-    new = extract_entities(articles(current_revisions(read_table(spark, data_dir, "wiki_pages"))), gaz)
+    new = extract_entities(articles(current_revisions(with_candidate_texts(read_table(spark, data_dir, "wiki_pages")))), gaz)
     return et.changes(new, _entities(spark, data_dir))
 
 
@@ -86,7 +86,7 @@ def extraction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     its stored row; null for pages that the list lacks. Order and repeats inside a list do not count.
     """
     revisions, stored = read_table(spark, data_dir, "wiki_pages"), _entities(spark, data_dir)
-    fresh = extract_entities(articles(current_revisions(revisions)), read_table(spark, data_dir, "gazetteer"))
+    fresh = extract_entities(articles(current_revisions(with_candidate_texts(revisions))), read_table(spark, data_dir, "gazetteer"))
 
     def values(entities: DataFrame, run: str) -> DataFrame:
         lists = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("list"))

@@ -10,7 +10,7 @@ from biotope.functions.boxes import conservation_status
 from biotope.functions.extract import first_location_name, location_sentences, place_names
 from biotope.functions.text import ascii_lower, subject_word
 from biotope.operators import edits
-from biotope.operators.extraction import accepted, extract, useful
+from biotope.operators.extraction import accepted, extract, useful, with_candidate_texts
 from biotope.operators.history import record_periods, revision_records
 from biotope.operators.names import contained_names
 from biotope.operators.redirects import follow_redirects
@@ -45,7 +45,7 @@ def undone_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(articles(current_revisions(read_table(spark, data_dir, "wiki_pages"))))
+    return accepted(articles(current_revisions(with_candidate_texts(read_table(spark, data_dir, "wiki_pages")))))
 
 
 def place_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

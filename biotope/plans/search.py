@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
 from biotope.operators.cards import entity_card
-from biotope.operators.extraction import accepted
+from biotope.operators.extraction import accepted, with_candidate_texts
 from biotope.operators.fulltext import best_documents, count_words
 from biotope.operators.index import build_title_index, doc_frequency, laid_out_by_token, posting_lists
 from biotope.operators.search import picks, request_status, request_tokens, search
@@ -153,7 +153,7 @@ def ranked_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     first run and built again only when the pages have changed."""
     root = lasting_dir(spark, data_dir, "text_index/" + table_state(spark, data_dir, "wiki_pages"))
     if current_version(spark, root) is None:
-        animals = accepted(articles(current_revisions(read_table(spark, data_dir, "wiki_pages"))))
+        animals = accepted(articles(current_revisions(with_candidate_texts(read_table(spark, data_dir, "wiki_pages")))))
         postings, lengths = count_words(animals)
         write_versioned_set({"postings": postings.repartitionByRange("word").sortWithinPartitions("word"), "lengths": lengths}, root)
     postings, lengths = (read_versioned_set(spark, root, name) for name in ("postings", "lengths"))
