@@ -99,19 +99,13 @@ def changes(new: DataFrame, old: DataFrame) -> DataFrame:
     return j.select("page_id", change.alias("change"), fields.alias("changed_fields"))
 
 
-#: Parts that a page's log entries are dealt to, so that no task reads all entries of a page.
-LOG_PARTS = 16
-
-
 def replay_log(entities: DataFrame, log: DataFrame) -> DataFrame:
     """Stored entities after the moves, deletions and restores of their pages that are later than ``extracted_at``.
 
     Entries count in the order of ``logged_at`` and ``log_id``, repeated ones once. Entities of pages that are
     away or outside namespace 0 after their last entry drop out; a moved page has its last new title in lower
-    case. Only the last entry of each kind matters, so parts of a page's log are reduced on their own.
+    case. Only the last entry of each kind matters, so each task reduces its part of the log to one row a page.
     """
-    times = entities.select("page_id", "extracted_at", F.explode(F.sequence(F.lit(0), F.lit(LOG_PARTS - 1))).alias("part"))
-    entries = log.withColumn("part", F.pmod(F.xxhash64("log_id"), F.lit(LOG_PARTS)).cast("int"))
     at = F.struct("logged_at", "log_id")
     move = F.col("action") == "move"
     last = lambda value, counts: F.max(F.when(counts, F.struct(at.alias("at"), value.alias("value"))))
@@ -120,11 +114,13 @@ def replay_log(entities: DataFrame, log: DataFrame) -> DataFrame:
         "title": (F.lower("new_title"), move & F.col("new_title").isNotNull()),
         "ns": (F.col("new_ns"), move & F.col("new_ns").isNotNull()),
     }
-    later = entries.join(times, ["page_id", "part"]).where("logged_at > extracted_at")
-    per_part = later.groupBy("page_id", "part").agg(*[last(*rule).alias("_" + name) for name, rule in states.items()])
-    final = per_part.groupBy("page_id").agg(*[F.max("_" + name)["value"].alias("_" + name) for name in states])
-    there = ~F.coalesce("_away", F.lit(False)) & (F.coalesce("_ns", F.lit(0)) == 0)
-    return entities.join(final, "page_id", "left").where(there).withColumn("title", F.coalesce("_title", "title")).select(*entities.columns)
+    final = log.groupBy("page_id").agg(*[last(*rule).alias("_" + name) for name, rule in states.items()])
+    # if the last entry of a kind is not later than the extraction, none is
+    away, title, ns = (F.when(F.col("_" + name)["at"]["logged_at"] > F.col("extracted_at"), F.col("_" + name)["value"]) for name in states)
+    there = ~F.coalesce(away, F.lit(False)) & (F.coalesce(ns, F.lit(0)) == 0)
+    # both sides grow with the wiki, and their compressed files say little about their size in memory
+    replayed = entities.join(final.hint("merge"), "page_id", "left").where(there)
+    return replayed.withColumn("title", F.coalesce(title, "title")).select(*entities.columns)
 
 
 def upsert(stored: DataFrame, revisions: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:

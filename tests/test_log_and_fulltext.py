@@ -41,6 +41,16 @@ def test_log_replay(spark):
     assert rows(replay_log(got, entries)) == rows(got)
 
 
+def test_log_replay_sends_no_table_to_every_task(spark):
+    table = spark.range(1000).selectExpr("id as page_id", "'t' as title", "array('x') as locations", "array('y') as habitats",
+                                         "array('diurnal') as activity_time", "timestamp'2022-01-01' as extracted_at")
+    log = spark.range(1000).selectExpr("id as log_id", "id as page_id", "'delete' as action", "timestamp'2022-01-02' as logged_at",
+                                       "'t' as title", "null as new_title", "cast(null as int) as new_ns")
+    found = replay_log(table, log)
+    assert found.count() == 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_index_follows_the_log(spark, odd):
     found = apply_page_log(spark, odd)
     assert rows(found) == rows(replay_log(read_table(spark, odd, "species_list"), read_table(spark, odd, "page_log")))
