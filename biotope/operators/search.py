@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
 from biotope.operators.ranking import rank_within
+from biotope.operators.skew import bucketed_join
+from biotope.sources.tables import checkpointed
 
 #: Parts of the documents in which a frequent word's postings are searched apart.
 DOC_PARTS = 32
@@ -26,23 +28,22 @@ def match_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
     candidates; the other tokens are then checked by lookups on the index's unique
     (token, doc_id) key. Work grows with the candidates, not with the postings of
     every query token, so a frequent word shared by many requests does not multiply
-    its whole posting list by the number of requests. Postings are dealt to
-    DOC_PARTS parts by document, and each part is searched for itself, so the postings
-    of one frequent word are read by that many tasks. A key with a token missing
-    from the index has no candidates. Distinct keys are searched once, however many
-    requests share them.
+    its whole posting list by the number of requests. The postings of a token are cut
+    into buckets once they make many candidates, so the candidates of one frequent word
+    are made by many tasks. A key with a token missing from the index has no candidates.
+    Distinct keys are searched once, however many requests share them.
     """
     kt = keys.select("key", F.explode("key").alias("token"))
     freq = index.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    known = kt.join(freq, "token").groupBy("key").agg(
+    known = kt.hint("merge").join(freq, "token").groupBy("key").agg(
         F.count(F.lit(1)).alias("known"), F.min(F.struct("df", "token")).alias("rarest"))
-    start = known.filter(F.col("known") == F.size("key")).select(
-        "key", F.col("rarest.token").alias("token"), F.explode(F.sequence(F.lit(0), F.lit(DOC_PARTS - 1))).alias("part"))
-    parted = index.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(DOC_PARTS)).cast("int"))
-    cand = start.join(parted, ["token", "part"]).select("key", "doc_id", F.explode("key").alias("token"))
-    hits = cand.join(index, ["token", "doc_id"]).groupBy("key", "doc_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("tf").alias("multiplicity"))
-    return hits.filter(F.col("n") == F.size("key")).select("key", "doc_id", "multiplicity")
+    start = checkpointed(known.filter(F.col("known") == F.size("key")).select("key", F.col("rarest.token").alias("token")))
+    cand = bucketed_join(start, index.select("token", "doc_id", "tf"), ["token"], "doc_id", broadcast_bytes=0)
+    alone = cand.where(F.size("key") == 1).select("key", "doc_id", F.col("tf").alias("multiplicity"))
+    others = cand.where(F.size("key") > 1).select("key", "doc_id", F.col("tf").alias("first"), F.explode(F.array_remove("key", F.col("token"))).alias("token"))
+    hits = others.join(index.hint("merge"), ["token", "doc_id"]).groupBy("key", "doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.least(F.min("first"), F.min("tf")).alias("multiplicity"))
+    return alone.unionByName(hits.filter(F.col("n") == F.size("key") - 1).select("key", "doc_id", "multiplicity"))
 
 
 def rank_matches(matches: DataFrame, group: str) -> DataFrame:

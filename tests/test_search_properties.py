@@ -57,3 +57,20 @@ def test_posting_lists_repeat_ids_by_tf(spark):
 def test_title_tokens_keep_inner_empty_strings(spark):
     df = spark.createDataFrame([("Red  fox ",), (" Owl",)], "t string")
     assert [r[0] for r in df.select(title_tokens(F.col("t"))).collect()] == [["red", "", "fox"], ["", "owl"]]
+
+
+def _with_settings(spark, settings, run):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        return run()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_index_is_not_sent_to_every_task(spark):
+    titles = spark.range(100_000).selectExpr("id as page_id", "concat('owl', id % 1000, ' fox', id % 500) as title")
+    requests = request_tokens(spark.range(1000).selectExpr("id as query_id", "concat('fox', id % 500, ' owl', id) as query"))
+    limits = {"spark.sql.maxBroadcastTableSize": "8m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m"}
+    assert _with_settings(spark, limits, lambda: search(build_title_index(titles), requests).count()) == 100_000
