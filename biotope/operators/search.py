@@ -53,11 +53,12 @@ def rank_matches(matches: DataFrame, group: str) -> DataFrame:
 
 
 def search(index: DataFrame, requests: DataFrame) -> DataFrame:
-    """requests (query_id, tokens) to hits (query_id, doc_id, rank, total, multiplicity)."""
+    """requests (query_id, tokens) to hits (query_id, doc_id, rank, total, multiplicity). Many requests for the same
+    frequent word are answered by many tasks."""
     q = requests.select("query_id", F.array_sort(F.array_distinct("tokens")).alias("key")).filter(F.size("key") > 0)
     keys = q.select("key").distinct()
     ranked = rank_matches(match_keys(index, keys), "key")
-    return q.join(ranked, "key").select(*HIT_COLUMNS)
+    return bucketed_join(q, ranked, ["key"], "doc_id", broadcast_bytes=0).select(*HIT_COLUMNS)
 
 
 def request_status(index: DataFrame, requests: DataFrame, hits: DataFrame) -> DataFrame:

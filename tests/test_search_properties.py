@@ -74,3 +74,12 @@ def test_index_is_not_sent_to_every_task(spark):
     requests = request_tokens(spark.range(1000).selectExpr("id as query_id", "concat('fox', id % 500, ' owl', id) as query"))
     limits = {"spark.sql.maxBroadcastTableSize": "8m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m"}
     assert _with_settings(spark, limits, lambda: search(build_title_index(titles), requests).count()) == 100_000
+
+
+def test_requests_for_one_word_are_answered_by_many_tasks(spark):
+    titles = spark.range(4000).selectExpr("id as page_id", "'red fox' as title")
+    requests = request_tokens(spark.range(300).selectExpr("id as query_id", "'red' as query"))
+    per_task = lambda: search(build_title_index(titles), requests).groupBy(F.spark_partition_id()).count().collect()
+    # as for requests that are too many to be sent to every task
+    counts = [r["count"] for r in _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, per_task)]
+    assert sum(counts) == 1_200_000 and max(counts) < 600_000
