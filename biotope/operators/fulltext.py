@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biotope.operators.search import DOC_PARTS
-
 #: How fast repeats of a word lose weight, and how much long documents are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: Parts of the documents in which a frequent word's postings are searched apart.
+DOC_PARTS = 32
 
 
 def text_words(text: Column) -> Column:

@@ -11,8 +11,6 @@ from biotope.operators.ranking import rank_within
 from biotope.operators.skew import bucketed_join
 from biotope.sources.tables import checkpointed
 
-#: Parts of the documents in which a frequent word's postings are searched apart.
-DOC_PARTS = 32
 HIT_COLUMNS = ["query_id", "doc_id", "rank", "total", "multiplicity"]
 
 
