@@ -34,3 +34,20 @@ def duck(data_dir: str):
 def sql_rows(con, sql: str, columns):
     rel = con.sql(sql).select(*[f'"{c}"' for c in columns])
     return sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)
+
+
+def shuffled_rows(df):
+    """Rows that each exchange of a frame wrote; the frame must have been collected."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                found.append(node.metrics().apply("shuffleRecordsWritten").value())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

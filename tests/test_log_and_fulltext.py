@@ -6,12 +6,14 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from biotope.operators.entity_table import replay_log
 from biotope.operators.fulltext import best_documents, count_words
 from biotope.plans.service import apply_page_log
 from biotope.sources.tables import lasting_dir, read_table
 from biotope.sources.versioned import read_versioned_set
-from helpers import rows
+from helpers import rows, shuffled_rows
 
 ENTITY = "page_id long, title string, locations array<string>, habitats array<string>, activity_time array<string>, extracted_at timestamp"
 
@@ -79,3 +81,14 @@ def test_ranked_search(spark):
                          spark.createDataFrame(queries, "query_id long, query string")).collect()
     assert {(r.query_id, r["rank"]): r.page_id for r in got} == {k: v[0] for k, v in want.items()}
     assert all(math.isclose(r.score, want[r.query_id, r["rank"]][1], rel_tol=1e-7) for r in got)
+
+
+def test_ranked_search_stores_no_pairs(spark):
+    """Many different requests share one frequent word; what is shuffled must not grow with requests times documents."""
+    docs = spark.range(3000).selectExpr("id as page_id", "concat('fox w', id % 300, repeat(' den', cast(id % 7 as int))) as content")
+    requests = spark.range(300).selectExpr("id as query_id", "concat('fox w', id) as query")
+    found = best_documents(*count_words(docs), requests)
+    assert {(r.query_id, r.n) for r in found.groupBy("query_id").agg(F.count("*").alias("n")).collect()} == {(i, 5) for i in range(300)}
+    assert all(r.page_id % 300 == r.query_id for r in found.collect())
+    found.collect()
+    assert max(shuffled_rows(found)) < 300 * 3000 / 10
