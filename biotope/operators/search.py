@@ -3,7 +3,7 @@ batch of requests at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotope.functions.text import query_tokens
@@ -20,7 +20,7 @@ def request_tokens(requests: DataFrame, query_col: str = "query") -> DataFrame:
 
 
 def match_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """Matches of distinct token sets ``key`` (sorted distinct tokens): (key, doc_id, multiplicity).
+    """Matches of distinct token sets (``number``, ``key``: sorted distinct tokens): (number, doc_id, multiplicity).
 
     Each key starts from its rarest token, so only that token's postings become
     candidates; the other tokens are then checked by lookups on the index's unique
@@ -31,17 +31,19 @@ def match_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
     are made by many tasks. A key with a token missing from the index has no candidates.
     Distinct keys are searched once, however many requests share them.
     """
-    kt = keys.select("key", F.explode("key").alias("token"))
+    kt = keys.select("number", "key", F.explode("key").alias("token"))
     freq = index.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    known = kt.hint("merge").join(freq, "token").groupBy("key").agg(
+    known = kt.hint("merge").join(freq, "token").groupBy("number", "key").agg(
         F.count(F.lit(1)).alias("known"), F.min(F.struct("df", "token")).alias("rarest"))
-    start = checkpointed(known.filter(F.col("known") == F.size("key")).select("key", F.col("rarest.token").alias("token")))
+    start = checkpointed(known.filter(F.col("known") == F.size("key")).select(
+        "number", F.array_remove("key", F.col("rarest.token")).alias("rest"), F.col("rarest.token").alias("token")))
     cand = bucketed_join(start, index.select("token", "doc_id", "tf"), ["token"], "doc_id", broadcast_bytes=0)
-    alone = cand.where(F.size("key") == 1).select("key", "doc_id", F.col("tf").alias("multiplicity"))
-    others = cand.where(F.size("key") > 1).select("key", "doc_id", F.col("tf").alias("first"), F.explode(F.array_remove("key", F.col("token"))).alias("token"))
-    hits = others.join(index.hint("merge"), ["token", "doc_id"]).groupBy("key", "doc_id").agg(
+    alone = cand.where(F.size("rest") == 0).select("number", "doc_id", F.col("tf").alias("multiplicity"))
+    others = cand.where(F.size("rest") > 0).select(
+        "number", F.size("rest").alias("others"), "doc_id", F.col("tf").alias("first"), F.explode("rest").alias("token"))
+    hits = others.join(index.hint("merge"), ["token", "doc_id"]).groupBy("number", "others", "doc_id").agg(
         F.count(F.lit(1)).alias("n"), F.least(F.min("first"), F.min("tf")).alias("multiplicity"))
-    return alone.unionByName(hits.filter(F.col("n") == F.size("key") - 1).select("key", "doc_id", "multiplicity"))
+    return alone.unionByName(hits.filter(F.col("n") == F.col("others")).select("number", "doc_id", "multiplicity"))
 
 
 def rank_matches(matches: DataFrame, group: str) -> DataFrame:
@@ -50,13 +52,20 @@ def rank_matches(matches: DataFrame, group: str) -> DataFrame:
     return rank_within(matches, group, ["doc_id"], name="rank", total="total")
 
 
-def search(index: DataFrame, requests: DataFrame) -> DataFrame:
+def search(index: DataFrame, requests: DataFrame, ranks: Column | None = None) -> DataFrame:
     """requests (query_id, tokens) to hits (query_id, doc_id, rank, total, multiplicity). Many requests for the same
-    frequent word are answered by many tasks."""
-    q = requests.select("query_id", F.array_sort(F.array_distinct("tokens")).alias("key")).filter(F.size("key") > 0)
-    keys = q.select("key").distinct()
-    ranked = rank_matches(match_keys(index, keys), "key")
-    return bucketed_join(q, ranked, ["key"], "doc_id", broadcast_bytes=0).select(*HIT_COLUMNS)
+    frequent word are answered by many tasks.
+
+    ``ranks``, an array over the columns of a request, names the only ranks that are wanted of it. All matches are
+    ranked and counted all the same, but only those hits are copied to each request with the same words.
+    """
+    wanted = [] if ranks is None else [F.explode(F.array_distinct(ranks)).alias("rank")]
+    q = requests.select("query_id", F.array_sort(F.array_distinct("tokens")).alias("key"), *wanted).filter(F.size("key") > 0)
+    keys = checkpointed(q.select("key").distinct().withColumn("number", F.monotonically_increasing_id()))
+    ranked = rank_matches(match_keys(index, keys), "number")
+    q = q.join(keys, "key").drop("key")
+    hits = bucketed_join(q, ranked, ["number"], "doc_id", broadcast_bytes=0) if ranks is None else q.join(ranked, ["number", "rank"])
+    return hits.select(*HIT_COLUMNS)
 
 
 def request_status(index: DataFrame, requests: DataFrame, hits: DataFrame) -> DataFrame:

@@ -68,13 +68,13 @@ def search_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: its tokens, unknown words, match count and outcome."""
     index = stored_index(spark, data_dir)
     req = _requests(spark, data_dir)
-    return request_status(index, req, search(index, req))
+    return request_status(index, req, search(index, req, ranks=F.array(F.lit(1))))  # each hit has the total
 
 
 def search_result_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result page (five numbered cards) of every search request."""
     ents = _entities(spark, data_dir)
-    hits = search(stored_index(spark, data_dir), _requests(spark, data_dir)).filter(F.col("rank") <= PAGE_SIZE)
+    hits = search(stored_index(spark, data_dir), _requests(spark, data_dir), ranks=F.sequence(F.lit(1), F.lit(PAGE_SIZE)))
     cards = ents.select(F.col("page_id").alias("doc_id"),
                         entity_card(F.col("title"), F.col("locations"), F.col("habitats"), F.col("activity_time"))
                         .alias("card"))
@@ -110,7 +110,7 @@ def search_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
     index = stored_index(spark, data_dir)
-    hits = search(index, req)
+    hits = search(index, req, ranks=F.array(F.lit(1), "pick"))
     status = request_status(index, req, hits).select("query_id", "status")
     picked = picks(hits, req, ents).select("query_id", F.lit(1).alias("picked"))
     j = req.select("query_id", "session_id", "asked_at").join(status, "query_id", "left").join(picked, "query_id", "left")

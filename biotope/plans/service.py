@@ -21,8 +21,8 @@ def answer_searches(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Status, number of matches and first result page of each search request (query_id, query).
     Each distinct query text is searched once."""
     texts = request_tokens(requests.select(F.coalesce("query", F.lit("")).alias("query_id")).distinct(), "query_id")
-    hits = search(index, texts)
-    page = hits.where(F.col("rank") <= PAGE_SIZE).groupBy("query_id").agg(F.sort_array(F.collect_list("doc_id")).alias("hits"))
+    hits = search(index, texts, ranks=F.sequence(F.lit(1), F.lit(PAGE_SIZE)))
+    page = hits.groupBy("query_id").agg(F.sort_array(F.collect_list("doc_id")).alias("hits"))
     answers = request_status(index, texts, hits).join(page, "query_id", "left").withColumnRenamed("query_id", "text")
     return requests.join(answers, F.coalesce("query", F.lit("")) == F.col("text")).select(
         F.lit("search").alias("kind"), F.col("query_id").alias("request_id"), "status", "total",

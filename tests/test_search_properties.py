@@ -5,7 +5,8 @@ import random
 
 from biotope.functions.text import title_tokens
 from biotope.operators.index import build_title_index, posting_lists
-from biotope.operators.search import request_tokens, search
+from biotope.operators.search import picks, request_status, request_tokens, search
+from helpers import shuffled_rows
 from pyspark.sql import functions as F
 
 WORDS = ["red", "fox", "owl", "(bird)", "grey", "pavo", ""]
@@ -83,3 +84,15 @@ def test_requests_for_one_word_are_answered_by_many_tasks(spark):
     # as for requests that are too many to be sent to every task
     counts = [r["count"] for r in _with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, per_task)]
     assert sum(counts) == 1_200_000 and max(counts) < 600_000
+
+
+def test_picks_and_outcomes_copy_no_other_hits(spark):
+    """Many requests for one frequent word: each needs one hit, not a copy of all."""
+    index = spark.range(2000).selectExpr("'fox' as token", "id as doc_id", "1 as tf")
+    requests = spark.range(500).selectExpr("id as query_id", "array('fox') as tokens", "cast(id + 1 as int) as pick")
+    entities = spark.range(2000).selectExpr("id as page_id", "concat('t', id) as title")
+    picked = picks(search(index, requests, ranks=F.array("pick")), requests, entities)
+    assert {(r.query_id, r.doc_id) for r in picked.collect()} == {(i, i) for i in range(500)}
+    status = request_status(index, requests, search(index, requests, ranks=F.array(F.lit(1))))
+    assert {(r.total, r.status) for r in status.collect()} == {(2000, "found")}
+    assert max(shuffled_rows(picked) + shuffled_rows(status)) <= 2000
