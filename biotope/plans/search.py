@@ -91,7 +91,7 @@ def search_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity each user picked by result number."""
     ents = _entities(spark, data_dir)
     req = _requests(spark, data_dir)
-    return picks(search(stored_index(spark, data_dir), req), req, ents)
+    return picks(search(stored_index(spark, data_dir), req, ranks=F.array("pick")), req, ents)
 
 
 def title_self_search(spark: SparkSession, data_dir: str) -> DataFrame:
