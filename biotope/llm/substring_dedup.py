@@ -26,7 +26,7 @@ def repeated_word_spans(texts: DataFrame, parts: int, length: int) -> DataFrame:
 
     def extend(batches):
         for batch in batches:
-            words = rp.Words(batch.column("text"))
+            words = rp.Words(rp.plain(batch.column("text")))
             ids, tags = (batch.column(k).to_numpy(zero_copy_only=False) for k in rp.KEY)
             (first, each), (count, _), (state, _) = (rp.column_values(batch, k, rp.ANSWERS[k]) for k in ("first", "count", "state"))
             text = np.repeat(np.arange(len(ids)), each)
@@ -86,7 +86,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     def cut(batches):
         for batch in batches:
-            words = rp.Words(batch.column("text"))
+            words = rp.Words(rp.plain(batch.column("text")))
             (first, each), (count, _) = (rp.column_values(batch, k, rp.SPANS[k]) for k in rp.SPANS)
             gone = rp.covered(words.offsets, first.astype(np.int64), count.astype(np.int64), each, min_words)
             removed = np.add.reduceat(np.append(gone, False).astype(np.int64), words.offsets[:-1]) if len(each) else np.zeros(0, np.int64)

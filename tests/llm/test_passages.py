@@ -8,6 +8,7 @@ import pytest
 from documents import odd_texts, table, words
 from pyspark.sql import functions as F
 
+from biotope.llm import repeats as rp
 from biotope.llm.repeats import dealt
 from biotope.llm.substring_dedup import drop_repeated_passages
 from biotope.llm.suffix_array import Scratch, Shard
@@ -67,6 +68,15 @@ def test_common_phrase_fills_many_shards(spark):
     assert want and got == want
 
 
+def test_stored_texts_are_compressed(spark):
+    """Random letters hold no repeats, but letters take fewer bits than bytes have."""
+    rng = random.Random(7)
+    docs = ["", *("".join(rng.choices("abcdefgh", k=2000)) for _ in range(20))]
+    stored = [bytes(r.text) for r in dealt(table(spark, docs))[0].collect()]
+    assert sum(map(len, stored)) < 0.5 * sum(map(len, docs))
+    assert sorted(map(rp.expanded, stored)) == sorted(text.encode() for text in docs)
+
+
 @pytest.mark.parametrize("job", [drop_repeated_bytes, drop_repeated_passages])
 def test_empty_table(spark, job):
     assert job(table(spark, [])).count() == 0
