@@ -2,8 +2,9 @@
 
 Two animals can meet if they share a combination of a location and a habitat. The search goes from
 combination to combination, so its work depends on the vocabulary of places and habitats, not on the number
-of animal pairs. It starts at both animals of a pair at once and ends where the two sides meet, which halves
-the number of rounds; pairs leave the search as soon as they are answered.
+of animal pairs. Chains of one or two links are looked up from the combinations of the two animals alone. For
+the other pairs the search starts at both animals at once and ends where the two sides meet, which halves the
+number of rounds; pairs leave it as soon as they are answered.
 """
 
 from __future__ import annotations
@@ -32,6 +33,21 @@ def steps_between(held: DataFrame) -> DataFrame:
             .where("c <> d").groupBy("c", "d").agg(F.min("via").alias("via")))
 
 
+def short_chains(pairs: DataFrame, held: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, b, chain`` of the pairs that one or two links connect, and ``a, b`` of the others whose two animals have
+    combinations at all. Only the animals' own combinations are shuffled, not what can be reached from them."""
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(held.select(F.col("page_id").alias(end), F.col("held").alias("held_" + end)), end)
+    both = checkpointed(both.withColumn("linked", F.arrays_overlap("held_a", "held_b")))
+    apart = both.where("not linked")
+    crossed = apart.select("a", "b", F.explode("held_a").alias("c"), "held_b").select("a", "b", "c", F.explode("held_b").alias("d"))
+    through = checkpointed(crossed.join(steps, ["c", "d"]).groupBy("a", "b").agg(F.min("via").alias("via")))
+    found = both.where("linked").select("a", "b", F.array("a", "b").alias("chain")).unionByName(
+        through.select("a", "b", F.array("a", "via", "b").alias("chain")))
+    return found, apart.select("a", "b").join(through, ["a", "b"], "left_anti")
+
+
 def shortest_chains(pairs: DataFrame, entities: DataFrame) -> DataFrame:
     """``a, b, chain`` for each distinct pair ``a, b`` of different entities that links lead between.
 
@@ -40,32 +56,29 @@ def shortest_chains(pairs: DataFrame, entities: DataFrame) -> DataFrame:
     """
     held = stored(combinations(entities), "combinations")
     steps = stored(steps_between(held), "combination_steps")
-    searched = checkpointed(pairs.select("a", "b").where("a <> b").distinct())
+    found, others = short_chains(pairs.select("a", "b").where("a <> b").distinct(), held, steps)
+    searched = checkpointed(others)
     start = held.join(_ends(searched), F.col("page_id") == F.col("end"), "left_semi")
-    front = reached = checkpointed(start.select(F.col("page_id").alias("end"), F.explode("held").alias("c"), F.array("page_id").alias("path")))
-    answers = []
-    while True:
-        from_a = reached.select(F.col("end").alias("a"), "c", F.col("path").alias("there"))
-        from_b = reached.select(F.col("end").alias("b"), "c", F.reverse("path").alias("back"))
+    front = checkpointed(start.select(F.col("page_id").alias("end"), F.explode("held").alias("c"), F.array("page_id").alias("path")))
+    before, reached = front.limit(0), front.select("end", "c")
+    while not searched.isEmpty():
+        # shorter chains are known by now, so the sides can only meet in combinations new to a, and new to b or so one round ago
+        from_a = front.select(F.col("end").alias("a"), "c", F.col("path").alias("there"))
+        from_b = front.unionByName(before).select(F.col("end").alias("b"), "c", F.reverse("path").alias("back"))
         chain = F.concat("there", "back")
         met = checkpointed(searched.join(from_a, "a").join(from_b, ["b", "c"]).groupBy("a", "b").agg(
             F.min(F.struct(F.size(chain).alias("size"), chain.alias("chain"))).alias("best")).select("a", "b", "best.chain"))
-        answers.append(met)
+        found = found.unionByName(met)
         # an end without new combinations has seen all that links lead to
         alive = front.select("end").distinct()
         searched = checkpointed(searched.join(met, ["a", "b"], "left_anti").join(alive.withColumnRenamed("end", "a"), "a", "left_semi")
                                 .join(alive.withColumnRenamed("end", "b"), "b", "left_semi").select("a", "b"))
-        if searched.isEmpty():
-            break
         reached = reached.join(_ends(searched), "end", "left_semi")
         ahead = (front.join(_ends(searched), "end", "left_semi").join(steps, "c")
                  .groupBy("end", F.col("d").alias("c")).agg(F.min(F.struct("via", "path")).alias("p"))
                  .select("end", "c", F.concat("p.path", F.array("p.via")).alias("path")))
-        front = checkpointed(ahead.join(reached, ["end", "c"], "left_anti"))
-        reached = checkpointed(reached.unionByName(front))
-    found = answers[0]
-    for more in answers[1:]:
-        found = found.unionByName(more)
+        before, front = front, checkpointed(ahead.join(reached, ["end", "c"], "left_anti"))
+        reached = checkpointed(reached.unionByName(front.select("end", "c")))
     return found
 
 

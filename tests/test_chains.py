@@ -5,7 +5,7 @@ from collections import deque
 
 import pytest
 
-from biotope.operators.chains import shortest_chains
+from biotope.operators.chains import combinations, short_chains, shortest_chains, steps_between
 from biotope.plans.meet import meet_components, meet_verdict, meeting_chains
 
 ENTITIES = "page_id long, locations array<string>, habitats array<string>"
@@ -57,6 +57,15 @@ def test_long_chain(spark):
     assert max(check(spark, entities, [(0, 11), (11, 0), (2, 5), (0, 99)]).values()) == 11
 
 
+def test_short_chains_need_no_search(spark):
+    """Of pairs one to four links apart, only those over two are left to the search; one without places is in neither."""
+    entities = spark.createDataFrame([(i, [f"l{i}", f"l{i + 1}"], ["sea"]) for i in range(6)] + [(9, [], ["sea"])], ENTITIES)
+    held = combinations(entities).localCheckpoint()
+    found, others = short_chains(spark.createDataFrame([(0, 1), (3, 1), (0, 3), (4, 0), (0, 9)], "a long, b long"), held, steps_between(held))
+    assert sorted(r.chain for r in found.collect()) == [[0, 1], [3, 2, 1]]
+    assert sorted(tuple(r) for r in others.collect()) == [(0, 3), (4, 0)]
+
+
 def test_requests_agree_with_verdicts_and_components(spark, sf001):
     rows = meeting_chains(spark, sf001).collect()
     verdicts = {r.request_id: r.verdict for r in meet_verdict(spark, sf001).collect()}
