@@ -18,8 +18,9 @@ RECORD = ENTITY_COLUMNS[1:]
 def revision_records(revisions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``page_id, revision_ts, record``: what extraction makes of each revision, or null. Of revisions with one time only
     the largest revision_id counts. Texts are read where they lie; only records are shuffled."""
-    content = F.when(is_article(), clear_content(F.col("text")))
-    texts = revisions.select("page_id", "title", "revision_ts", "revision_id", content.alias("content"))
+    # a generated column is never folded into the conditions on it, which would clean each text anew for every one of them
+    content = F.explode(F.array(clear_content(F.col("text"))))
+    texts = revisions.where(is_article()).select("page_id", "title", "revision_ts", "revision_id", content.alias("content"))
     good = F.coalesce(cl.gate(F.col("content")) & cl.is_entity(F.col("content")), F.lit(False))
     split = texts.withColumn("good", good)
     found = extract(split.where("good"), gazetteer, keep=("revision_ts", "revision_id"))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from biotope.operators import history
 from biotope.operators.extraction import ENTITY_COLUMNS, extract_entities
 from biotope.operators.history import as_of, record_periods
 from biotope.operators.redirects import follow_redirects
@@ -82,3 +83,16 @@ def test_history_as_of_equals_extraction(spark, sf001, odd):
             want = extract_entities(articles(current_revisions(revisions.where(F.col("revision_ts") <= time))), gazetteer)
             assert rows(as_of(history, time)) == rows(want.select(*ENTITY_COLUMNS)), (folder, day)
         assert history.where("valid_to <= valid_from").count() == 0
+
+
+def test_texts_are_cleaned_once(spark, sf001, monkeypatch):
+    """Conditions on the cleaned text don't clean it again."""
+    plans, extract = [], history.extract
+
+    def noted(texts, *args, **options):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return extract(texts, *args, **options)
+
+    monkeypatch.setattr(history, "extract", noted)
+    history.revision_records(read_table(spark, sf001, "wiki_pages"), read_table(spark, sf001, "gazetteer"))
+    assert not [line for line in plans[0].splitlines() if "Filter" in line and "regexp_replace" in line]
