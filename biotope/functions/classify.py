stream_extract_entities: read articles with fewer passes and less backtracking

Symptom: the entity stream spends most of its CPU time matching the extraction rules against each revision's text.
Evidence: over 542,000 revisions the four stages that read texts took 112 s of task time; sentences with places, evidence words and names in the lead were the slowest rules. Texts were cut into lines twice, and stretches without a place sentence were searched again from every capital letter.
Fix: evidence and extinction lines are matched in one pass over the text, a stretch that holds no place sentence is passed over at once, and patterns look at a character's letter before they try their word lists. All matches stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3425 -> 1859 s, shuffle 3.85 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 12291 -> 7572 s, shuffle 22.29 -> 21.22 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 8.83 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 1 GB of input CPU 2848 -> 2484 s, shuffle 3.67 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,11 +12,6 @@ from biotope.functions import vocab
 from biotope.functions.clean import clear_content
 
 
-def lines(content: Column) -> Column:
-    """Article text split into lines at CRLF, CR or LF."""
-    return F.split(content, vocab.LINE_BREAK, -1)
-
-
 def gate(content: Column) -> Column:
     """Content mentions a taxonomy gate word, any ASCII case, also inside words."""
     return content.rlike(vocab.GATE)
@@ -31,13 +26,12 @@ def passes_gate_cleaned(text: Column) -> Column:
 
 def evidence_words(content: Column) -> Column:
     """Distinct first evidence match of each line, lower-cased, first-seen order."""
-    firsts = F.transform(lines(content), lambda l: F.lower(F.regexp_extract(l, vocab.EVIDENCE, 0)))
-    return F.array_distinct(F.filter(firsts, lambda w: w != ""))
+    return F.array_distinct(F.transform(F.regexp_extract_all(content, F.lit(vocab.EVIDENCE), F.lit(1)), F.lower))
 
 
 def extinct_lines(content: Column) -> Column:
     """Number of lines that mention extinction or saurs."""
-    return F.size(F.filter(lines(content), lambda l: l.rlike(vocab.EXTINCT_LINE)))
+    return F.size(F.regexp_extract_all(content, F.lit(vocab.EXTINCT_LINE), F.lit(0)))
 
 
 def lead_sentence(content: Column) -> Column:

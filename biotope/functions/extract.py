@@ -57,10 +57,14 @@ def trim_negation(sentence: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(sentence, "not.*", ""), "except.*", "")
 
 
+def _sentences_with_places(content: Column) -> Column:
+    """Every match of the location sentence pattern, in order; null content gives none."""
+    return or_empty(F.array_remove(F.regexp_extract_all(content, F.lit(vocab.LOCATION_SENTENCE), F.lit(1)), ""))
+
+
 def location_sentences(content: Column, subject: Column) -> Column:
     """array<struct<seq, sentence, trimmed>> of the kept location sentences."""
-    found = F.coalesce(F.regexp_extract_all(content, F.lit(vocab.LOCATION_SENTENCE), 0), empty_strings())
-    numbered = F.transform(found, lambda s, i: F.struct((i + 1).cast("int").alias("seq"), s.alias("sentence")))
+    numbered = F.transform(_sentences_with_places(content), lambda s, i: F.struct((i + 1).cast("int").alias("seq"), s.alias("sentence")))
     kept = F.filter(numbered, lambda e: is_about_subject(e["sentence"], subject))
     return F.transform(
         kept,
@@ -160,8 +164,7 @@ def candidate_texts(content: Column, subject: Column) -> Column:
     A repeated phrase adds nothing to the location fold (its values are already
     listed), so folding the distinct phrases gives the same list.
     """
-    found = F.coalesce(F.regexp_extract_all(content, F.lit(vocab.LOCATION_SENTENCE), 0), empty_strings())
-    kept = F.filter(F.array_distinct(found), lambda s: is_about_subject(s, subject))
+    kept = F.filter(F.array_distinct(_sentences_with_places(content)), lambda s: is_about_subject(s, subject))
     phrases = F.transform(kept, lambda s: F.regexp_extract_all(trim_negation(s), F.lit(vocab.LOCATION_CANDIDATE), 0))
     return F.array_distinct(F.flatten(phrases))
 

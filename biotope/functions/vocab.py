@@ -4,6 +4,10 @@ All patterns are Java regular expressions, evaluated by Spark's own regex
 functions (``rlike``, ``regexp_extract_all``, ``regexp_replace``), so they keep
 Java's leftmost-match semantics, its ASCII-only ``(?i)`` case folding and its
 ``\\b`` word boundary.
+
+Patterns that are tried at every character of an article begin with a look at that
+character (``(?=[...])``, the first letters of their words). It changes no match and
+spares most characters the word boundary and the list of words.
 """
 
 # Page cleaning rules, applied in this order; every match is replaced by "".
@@ -19,9 +23,6 @@ REFERENCE_RULES = (
 FILE_LINK_RULE = r"\[\[File:.*?\n"
 CLEAN_RULES = ENVELOPE_RULES + REFERENCE_RULES + (FILE_LINK_RULE,)
 
-# Line break used to cut article text into lines.
-LINE_BREAK = r"\r\n|\r|\n"
-
 # Gate words: a page must mention one of them somewhere.
 GATE_WORDS = ("wikispecies", "animalia")
 GATE = "(?i)" + "|".join(GATE_WORDS)
@@ -30,15 +31,16 @@ GATE = "(?i)" + "|".join(GATE_WORDS)
 # join such a beginning with the rest of the word.
 SPLIT_GATE = "(?i)(?:" + "|".join(w[:n] for w in GATE_WORDS for n in range(1, len(w))) + r")[<&\[]"
 
-# Evidence words that an article is about an animal; the first match of each line counts.
+# Evidence words that an article is about an animal (group 1). The first one of each line counts, so the match goes
+# on to the end of the line.
 EVIDENCE = (
-    r"(?i)\b\[{0,2}(animalia|inhabits?\b|carnivor|herbivor|omnivor|live|behaviou?r|chordata|vertebrate|herd"
-    r"|mammal|fish|bird|male|female|swim|run\b|fly|hunt|move)|={1,3}[^\n]*?habitat"
+    r"(?i)(?=[\[=abcfhilmorsv])(\b\[{0,2}(?:animalia|inhabits?\b|carnivor|herbivor|omnivor|live|behaviou?r|chordata|vertebrate|herd"
+    r"|mammal|fish|bird|male|female|swim|run\b|fly|hunt|move)|={1,3}[^\r\n]*?habitat)[^\r\n]*+"
 )
 MIN_EVIDENCE_WORDS = 2
 
-# Lines that speak of extinction or saurs; this many or more mark a fossil taxon.
-EXTINCT_LINE = r"(?i)extinct|saur"
+# Lines that speak of extinction or saurs, from that word to the line end; this many or more mark a fossil taxon.
+EXTINCT_LINE = r"(?i)(?=[es])(?:extinct|saur)[^\r\n]*+"
 FOSSIL_LINES = 15
 
 # Lead paragraph: a line with the bold title followed by "is"/"are".
@@ -50,11 +52,12 @@ LEAD_SENTENCE = LEAD_HEAD + r"\."
 # First line of the habitat section, cut at a negation.
 HABITAT_SECTION = r"(?i)\n={1,3}[^\n]*?habitat.*?\n{1,2}.*?(\n\n|\bnot\b|\bavoid|\bexcept)"
 
-# Sentences that say where the animal lives.
+# Sentences that say where the animal lives (group 1). When a capital letter begins none, no later one of the same
+# stretch without a stop does, so the stretch is passed over in a match without group 1.
 LOCATION_SENTENCE = (
-    r"(\.\s)?\n?[A-Z][^.={};]*?(\bdistrib|present\s(in|on)|found\s(on|in|through|from)"
-    r"|occurs?\s(on|in|through|from|off)|\blocat|\bhabit|\blives?\s|native|widespread)"
-    r"[^.={};]*\b[A-Z][^.={};]*\.?\n?"
+    r"((?:\.\s)?\n?[A-Z](?>[^.={};]*?(?=[dfhlnopw])(?:\bdistrib|present\s(in|on)|found\s(on|in|through|from)"
+    r"|occurs?\s(on|in|through|from|off)|\blocat|\bhabit|\blives?\s|native|widespread))"
+    r"[^.={};]*\b[A-Z][^.={};]*\.?\n?)|[A-Z][^.={};]*+"
 )
 # Subject words other than the title's last word.
 SUBJECT_WORDS = r"(?i)they|species|\bit\b"
@@ -78,8 +81,10 @@ ENDEMIC = "endemic"
 
 
 def lead_location_pattern(name: str) -> str:
-    """Pattern of a location name with up to three preceding words (lead paragraph)."""
-    return r"(?i)([^.,\s]*?\s){0,3}(\[{1,2}|\b)" + name + r"s?n?a?(]{1,2}|\b)"
+    """Pattern of a location name with up to three preceding words (lead paragraph). The words are tried only where
+    one begins or the last match ended: no leftmost match takes in a part of a word."""
+    named = r"(?:\[{1,2}|\b)" + name + r"s?n?a?(?:]{1,2}|\b)"
+    return r"(?i)(?:\G|(?<![^.,\s]))(?:[^.,\s]*+\s){0,3}" + named + "|" + named
 
 
 def candidate_location_pattern(name: str) -> str:
@@ -89,7 +94,7 @@ def candidate_location_pattern(name: str) -> str:
 
 # Habitat words.
 HABITAT = (
-    r"(?i)\b\[{0,2}(savannah?|woodland|shrubland|grassland|bushland|desert|tundra|seas?(\s|])|river|lake"
+    r"(?i)(?=[\[bdfglmrstw])\b\[{0,2}(savannah?|woodland|shrubland|grassland|bushland|desert|tundra|seas?(\s|])|river|lake"
     r"|marsh|forest|rainforest|mountain|ground)"
 )
 # Whole-text habitat words need at least this many occurrences.
