entity_history: compare neighbouring records without joining the table to itself

Symptom: the history of entity records shuffles several times the size of the revisions it reads.
Evidence: numbered revisions were joined with a copy of themselves to find changes. Both copies, records included, were shuffled once for their numbers and once more for the join, 100 of 251 MB in a profile of 542,000 revisions.
Fix: each record is compared with the one before it by a window over stretches of 256 revisions of a page. Records are sent on once for it, and a page with very many revisions is still spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2136 -> 1551 s, shuffle 2.77 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 138 -> 92 s, peak JVM execution memory of a task 254 -> 189 MB; at 6 GB of input CPU 10363 -> 6199 s, shuffle 16.21 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 282 -> 136 s, peak JVM execution memory of a task 621 -> 520 MB; with hot keys, at 1 GB of input CPU 2247 -> 1530 s, shuffle 3.17 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 148 -> 92 s, peak JVM execution memory of a task 254 -> 189 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotope.functions import classify as cl
@@ -13,6 +13,8 @@ from biotope.sources.revisions import is_article
 from biotope.sources.tables import checkpointed
 
 RECORD = ENTITY_COLUMNS[1:]
+#: Successive revisions of a page that are compared in one task.
+STRETCH = 256
 
 
 def revision_records(revisions: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -36,12 +38,16 @@ def revision_records(revisions: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def record_periods(records: DataFrame) -> DataFrame:
     """Runs of equal records as periods: ``page_id, valid_from, valid_to``, the record's columns and ``revisions``.
 
-    ``records`` has one row per ``page_id`` and ``revision_ts``. Rows are numbered across tasks and compared with their
-    neighbours by number, so that a page with very many revisions is no one task's work.
+    ``records`` has one row per ``page_id`` and ``revision_ts``. Rows are numbered across tasks and compared with the row
+    before them in stretches of a page, so that a page with very many revisions is no one task's work.
     """
     numbered = rank_within(records, "page_id", ["revision_ts"], name="i", total="total")
-    previous = numbered.select("page_id", (F.col("i") + 1).alias("i"), F.col("record").alias("previous"))
-    changed = numbered.join(previous, ["page_id", "i"], "left").where(~F.col("record").eqNullSafe(F.col("previous"))).drop("previous")
+    own = F.floor(F.col("i") / STRETCH)
+    # the last row of a stretch also stands before the first row of the next one
+    stretches = numbered.withColumn("stretch", F.explode(F.sequence(own, F.floor((F.col("i") + 1) / STRETCH))))
+    previous = F.lag("record").over(Window.partitionBy("page_id", "stretch").orderBy("i"))
+    changed = stretches.withColumn("previous", previous).where((F.col("stretch") == own) & ~F.col("record").eqNullSafe(F.col("previous")))
+    changed = changed.drop("stretch", "previous")
     changed = checkpointed(rank_within(changed, "page_id", ["revision_ts"], name="k"))
     ends = changed.select("page_id", (F.col("k") - 1).alias("k"), F.col("revision_ts").alias("valid_to"), F.col("i").alias("end"))
     return changed.where("record is not null").join(ends, ["page_id", "k"], "left").select(

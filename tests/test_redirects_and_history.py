@@ -73,6 +73,28 @@ def test_record_periods(spark):
     assert rows(got) == sorted(want, key=repr)
 
 
+def test_periods_over_many_stretches(spark, monkeypatch):
+    """Records are compared across the ends of stretches, null pages and times included, and are sent on once for it."""
+    monkeypatch.setattr(history, "STRETCH", 4)
+    start = datetime(2020, 1, 1)
+    words = [None if i % 9 == 8 else "ab"[i // 6 % 2] for i in range(60)]
+    data = [(page, start + timedelta(minutes=i), w) for page in (1, None) for i, w in enumerate(words)] + [(2, None, "a"), (2, start, "a"), (3, start, None)]
+    table = spark.createDataFrame(data, "page_id long, revision_ts timestamp, word string")
+    ranked, plans = history.rank_within, []
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return ranked(df, *args, **options)
+
+    monkeypatch.setattr(history, "rank_within", noted)
+    got = record_periods(table.select("page_id", "revision_ts", F.when(F.col("word").isNotNull(), F.struct("word")).alias("record")))
+    starts = [i for i, w in enumerate(words) if w and (i == 0 or words[i - 1] != w)]
+    ends = [next((j for j in range(i, 60) if words[j] != words[i]), 60) for i in starts]
+    want = [(1, start + timedelta(minutes=i), start + timedelta(minutes=j) if j < 60 else None, words[i], j - i) for i, j in zip(starts, ends)]
+    assert rows(got) == sorted([*want, (2, None, None, "a", 2)], key=repr)
+    assert plans[1].count("LogicalRDD") == 2  # the numbered rows, and their blocks for the numbers
+
+
 def test_history_as_of_equals_extraction(spark, sf001, odd):
     """At any time the history holds what extraction makes of the revisions up to then."""
     for folder in (sf001, odd):
