entity_history: look up place names only for records without locations

Symptom: the history of entity records still shuffles about three times the size of the revisions it reads.
Evidence: all 279,000 extracted records were shuffled to be joined with places of the gazetteer, 36 MB; only 42,000 of them had no location yet.
Fix: records that have locations from their lead take no part in that join. Every job that extracts entities uses it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2136 -> 1551 s, shuffle 2.77 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 138 -> 92 s, peak JVM execution memory of a task 254 -> 189 MB; at 6 GB of input CPU 10363 -> 6199 s, shuffle 16.21 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 282 -> 136 s, peak JVM execution memory of a task 621 -> 520 MB; with hot keys, at 1 GB of input CPU 2247 -> 1530 s, shuffle 3.17 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 148 -> 92 s, peak JVM execution memory of a task 254 -> 189 MB.

@@ -71,18 +71,21 @@ def with_places(facts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``facts`` with missing ``locations`` filled from ``phrases``, which are dropped. A phrase without a
     location name gives the regions of all places of ``gazetteer`` (country, region) inside it.
 
-    The facts are stored once, so that articles are not read again for the join.
+    The facts are stored once, so that articles are not read again for the join. Facts that have locations take no
+    part in it.
     """
     rows = checkpointed(facts.withColumn("row", F.monotonically_increasing_id()))
-    phrase = rows.select("row", F.explode("phrases").alias("p")).where("p.name is null")
+    located, others = rows.where("locations is not null"), rows.where("locations is null")
+    phrase = others.select("row", F.explode("phrases").alias("p")).where("p.name is null")
     texts = phrase.select(F.struct("row", "p.pos").alias("page_id"), ascii_lower(F.col("p.text")).alias("low"))
     names = gazetteer.select(ascii_lower(F.col("country")).alias("key"), "region").distinct()
     per_phrase = contained_names(texts, names).groupBy("page_id").agg(F.collect_set(F.struct("region")).alias("found"))
     regions = F.array_sort(F.transform("found", lambda r: r["region"]))
     per_row = (per_phrase.select("page_id.row", F.struct("page_id.pos", regions.alias("regions")).alias("r"))
                .groupBy("row").agg(F.collect_list("r").alias("regions")))
-    locations = F.coalesce("locations", ex.content_locations(F.col("phrases"), F.col("regions")))
-    return rows.join(per_row, "row", "left").withColumn("locations", locations).drop("row", "phrases", "regions")
+    locations = ex.content_locations(F.col("phrases"), F.col("regions"))
+    filled = others.join(per_row, "row", "left").withColumn("locations", locations).drop("regions")
+    return located.unionByName(filled).drop("row", "phrases")
 
 
 def extract(entities: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,12 +1,13 @@
 """Plan shape: the rules run inside the JVM (no Python in the data path), extraction
 adds no shuffle, and scans read only the columns a job uses."""
 
-from biotope.operators.extraction import accepted, extract_entities, page_facts
+from biotope.operators.extraction import accepted, extract_entities, page_facts, with_places
 from biotope.plans import articles as article_jobs
 from biotope.plans import search as search_jobs
 from biotope.sources.dump import parse_fragments
 from biotope.sources.revisions import current_revisions
 from biotope.sources.tables import read_table
+from helpers import rows, shuffled_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -52,3 +53,16 @@ def test_article_jobs_have_no_python(spark, sf001):
     for job in (article_jobs.classify_pages_job, article_jobs.content_locations, article_jobs.activity_time):
         plan = _plan(job(spark, sf001))
         assert not any(n in plan for n in PYTHON_NODES)
+
+
+def test_only_facts_without_locations_are_joined_with_places(spark):
+    """Facts keep their locations, empty ones too, and only the others are shuffled for the gazetteer."""
+    phrase = [(0, "found in Kenyaz", None), (1, "in Africa", "africa")]
+    data = [(i, ["china"], None) for i in range(50)] + [(50, [], phrase), (51, None, phrase), (51, None, phrase), (52, None, []), (None, None, None)]
+    facts = spark.createDataFrame(data, "page_id long, locations array<string>, phrases array<struct<pos:int,text:string,name:string>>")
+    gazetteer = spark.createDataFrame([("Kenyaz", "east africa"), (None, "x")], "country string, region string")
+    got = with_places(facts, gazetteer)
+    assert got.columns == ["page_id", "locations"]
+    assert rows(got) == rows(spark.createDataFrame(
+        [(i, ["china"]) for i in range(50)] + [(50, []), (51, ["east africa"]), (51, ["east africa"]), (52, []), (None, None)], got.schema))
+    assert max(shuffled_rows(got)) < 50
